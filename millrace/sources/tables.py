@@ -23,11 +23,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream with its own fixed schema."""
+    """The same table as a file stream with its own fixed schema.
+
+    A file stream watches a folder; the glob filter limits it to this table's
+    files, so new files of the table arriving in the folder are picked up.
+    """
     use_utc(spark)
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(base_dir)
