@@ -37,3 +37,47 @@ def share_of_total(df: DataFrame, value: str, out: str) -> DataFrame:
     """
     total = df.select(F.sum(value)).scalar()
     return df.withColumn(out, F.try_divide(F.col(value), F.when(total != 0, total)))
+
+
+def ordered_neighbors(df: DataFrame, part: str, order: Sequence[str], value: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Previous and next ``value`` within each ``part`` group, ordered by
+    ``order`` ascending (NULLs first), as ``_prev`` / ``_next``, plus
+    ``_has_prev`` telling a missing previous row from a NULL value.
+
+    A plain window puts every row of a group in one task, so one hot key
+    stalls the stage.  Here the rows are range-partitioned on
+    ``(part, order)``, which cuts a hot group into many contiguous slices.
+    Neighbours are found inside each slice; then the first and last row of
+    every slice (two rows per partition, a table bounded by the partition
+    count) patch the rows at slice edges with the value across the edge.
+    """
+    order = list(order)
+    keys = [part, *order, value]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", part).orderBy(*order, value)
+    local = (ranged.withColumn("_prev", F.lag(value).over(w))
+             .withColumn("_next", F.lead(value).over(w))
+             .withColumn("_rn", F.row_number().over(w))
+             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_pid", part))))
+    edges = ranged.groupBy("_pid").agg(
+        F.min(F.struct(*[F.col(k) for k in keys])).alias("_first"),
+        F.max(F.struct(*[F.col(k) for k in keys])).alias("_last"))
+    across = Window.orderBy("_pid")
+    fixes = edges.select(
+        "_pid",
+        F.col(f"_first.{part}").alias("_first_part"),
+        F.col(f"_last.{part}").alias("_last_part"),
+        F.lag("_last").over(across).alias("_before"),
+        F.lead("_first").over(across).alias("_after"))
+    joined = local.join(F.broadcast(fixes), "_pid")
+    from_before = ((F.col("_rn") == 1) & F.col(part).eqNullSafe(F.col("_first_part"))
+                   & F.col("_before").isNotNull() & F.col(part).eqNullSafe(F.col(f"_before.{part}")))
+    from_after = ((F.col("_rn") == F.col("_cnt")) & F.col(part).eqNullSafe(F.col("_last_part"))
+                  & F.col("_after").isNotNull() & F.col(part).eqNullSafe(F.col(f"_after.{part}")))
+    return joined.select(
+        *df.columns,
+        F.when(from_before, F.col(f"_before.{value}")).otherwise(F.col("_prev")).alias("_prev"),
+        F.when(from_after, F.col(f"_after.{value}")).otherwise(F.col("_next")).alias("_next"),
+        ((F.col("_rn") > 1) | from_before).alias("_has_prev"))
