@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import ratio_half_up
 from millrace.operators.relational import ties_for_max, top_dense_ranks
 from millrace.session import job_folder
 from millrace.sources.tables import read_table
@@ -104,6 +105,7 @@ def _movie_stats(spark, base) -> DataFrame:
         F.count_distinct("userId").alias("raters"),
         F.avg("rating").alias("avg_rating"),
         F.count(F.lit(1)).alias("counts"),
+        F.sum(F.col("rating").cast("decimal(20,1)")).alias("_rating_sum"),
     )
 
 
@@ -117,7 +119,8 @@ def untagged_leaderboards(spark: SparkSession, base: str, min_raters: int = 30)
     cands = stats.join(tagged, "movieId", "left_anti").join(movies, "movieId")
     by_mean = top_dense_ranks(cands, F.desc("avg_rating"), 10, "avg_rank").select(
         F.col("movieId").alias("movie_id1"), F.col("title").alias("movie_title1"),
-        F.col("avg_rank").cast("int").alias("avg_rank"), F.round("avg_rating", 4).alias("avg_rating"))
+        F.col("avg_rank").cast("int").alias("avg_rank"),
+        ratio_half_up(F.col("_rating_sum"), F.col("counts"), 4, scale=1).alias("avg_rating"))
     by_count = top_dense_ranks(cands, F.desc("counts"), 10, "count_rank").select(
         F.col("movieId").alias("movie_id2"), F.col("title").alias("movie_title2"),
         F.col("count_rank").cast("int").alias("count_rank"), "counts")
@@ -146,7 +149,7 @@ def tag_activity_ratio(spark: SparkSession, base: str) -> DataFrame:
     t = read_table(spark, base, "movie_tags").select("userId", "movieId", "tag")
     row = t.agg(F.count("tag").alias("n"), F.count_distinct("movieId").alias("movies"),
                 F.count_distinct("userId").alias("users"))
-    per_movie = F.round(F.col("n") / F.col("movies"), 2)
+    per_movie = ratio_half_up(F.col("n"), F.col("movies"), 2)
     per_user = F.col("n") / F.col("users")
     return row.select(per_movie.alias("tags_per_movie"), per_user.alias("tags_per_user")).withColumn(
         "comparison", F.when(F.col("tags_per_user") > F.col("tags_per_movie"), "tags_per_user is higher")
@@ -167,8 +170,8 @@ def rating_activity_ratio(spark: SparkSession, base: str) -> DataFrame:
     r = _ratings(spark, base, "userId", "movieId", "rating")
     row = r.agg(F.count("rating").alias("n"), F.count_distinct("userId").alias("users"),
                 F.count_distinct("movieId").alias("movies"))
-    return row.select(F.round(F.col("n") / F.col("users"), 2).alias("ratings_per_user"),
-                      F.round(F.col("n") / F.col("movies"), 2).alias("ratings_per_movie"))
+    return row.select(ratio_half_up(F.col("n"), F.col("users"), 2).alias("ratings_per_user"),
+                      ratio_half_up(F.col("n"), F.col("movies"), 2).alias("ratings_per_movie"))
 
 
 RATING_ACTIVITY_RATIO_SQL = """
