@@ -19,7 +19,8 @@ from millrace.operators.maintenance import current_state, latest_images, merge_u
 from millrace.operators.relational import group_concat, pivot_counts, rollup_levels
 from millrace.operators.windows import share_of_total, trailing_days
 from millrace.session import job_folder
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, read_table_stream
+from millrace.streaming.jobs import reduce_by_key_across_batches, run_to_sink, stream_static_join
 
 PAYMENT_COLUMNS = ["transaction_id", "upi_id", "merchant_id", "transaction_amount", "transaction_timestamp",
                    "transaction_status"]
@@ -247,3 +248,67 @@ def payment_changes_to_messages(spark: SparkSession, base: str, topic_path: str
     path = topic_path or f"{job_folder(spark, 'topic')}/payment_change_messages"
     messages.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def merchant_sales_partial(batch: DataFrame) -> DataFrame:
+    """Per merchant, completed sales and negated refunds of counted rows
+    (inserts and post-images); NULL amounts add nothing."""
+    counted = batch.filter(F.col("_change_type").isin("insert", "update_postimage"))
+    status = F.col("transaction_status")
+    return counted.groupBy("merchant_id").agg(
+        F.coalesce(F.sum(F.when(status == "completed", F.col("transaction_amount"))), F.lit(0.0)).alias("total_sales"),
+        (F.lit(0.0) - F.coalesce(F.sum(F.when(status == "refunded", F.col("transaction_amount"))), F.lit(0.0)))
+        .alias("total_refunds"))
+
+
+def merchant_sales_combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("merchant_id").agg(F.sum("total_sales").alias("total_sales"),
+                                               F.sum("total_refunds").alias("total_refunds"))
+
+
+def merchant_net_sales(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Streaming merchant totals from the change feed: each micro-batch's
+    sums are merged into the merchant totals table.  Every micro-batch writes
+    its sums under its own batch id, so a replayed batch replaces them rather
+    than counting twice; the checkpoint makes a restart resume after the last
+    committed batch."""
+    root = warehouse or job_folder(spark, "merchant_net_sales")
+    stream = read_table_stream(spark, base, "payment_changes")
+    totals = reduce_by_key_across_batches(
+        stream, merchant_sales_partial, root, combine=merchant_sales_combine,
+        finish=lambda df: df.withColumn("net_sales", F.col("total_sales") + F.col("total_refunds")))
+    return totals.select("merchant_id", "total_sales", "total_refunds", "net_sales")
+
+
+MERCHANT_NET_SALES_SQL = """
+SELECT merchant_id,
+       COALESCE(SUM(transaction_amount) FILTER (WHERE transaction_status = 'completed'), 0.0) AS total_sales,
+       0.0 - COALESCE(SUM(transaction_amount) FILTER (WHERE transaction_status = 'refunded'), 0.0) AS total_refunds,
+       COALESCE(SUM(transaction_amount) FILTER (WHERE transaction_status = 'completed'), 0.0)
+         - COALESCE(SUM(transaction_amount) FILTER (WHERE transaction_status = 'refunded'), 0.0) AS net_sales
+FROM payment_changes WHERE _change_type IN ('insert', 'update_postimage')
+GROUP BY merchant_id
+"""
+
+STREAM_JOIN_COLUMNS = ["transaction_id", "_commit_version", "_change_type", "merchant_id", "transaction_amount",
+                       "transaction_status", *MERCHANT_ATTRIBUTES]
+
+
+def payment_stream_merchant_join(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Every change record as it arrives, left-joined to merchant attributes,
+    appended to a sink table with a checkpoint."""
+    root = warehouse or job_folder(spark, "payment_stream_join")
+    stream = read_table_stream(spark, base, "payment_changes")
+    merchants = read_table(spark, base, "merchants").select("merchant_id", *MERCHANT_ATTRIBUTES)
+    joined = stream_static_join(stream, merchants, ["merchant_id"]).select(*STREAM_JOIN_COLUMNS)
+    run_to_sink(joined, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(joined.schema).parquet(f"{root}/out")
+
+
+PAYMENT_STREAM_MERCHANT_JOIN_SQL = """
+SELECT p.transaction_id, p._commit_version, p._change_type, p.merchant_id, p.transaction_amount,
+       p.transaction_status, m.merchant_name, m.merchant_category, m.merchant_country
+FROM payment_changes p LEFT JOIN merchants m ON m.merchant_id = p.merchant_id
+"""
