@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.relational import dedupe_by_key
 from millrace.session import job_folder
-from millrace.sources.files import ingest_new_partitions, load_history, incremental_extract, overwrite_partitions
+from millrace.sources.files import (incremental_extract, ingest_new_partitions, load_history, overwrite_partitions,
+                                   write_partitioned)
 from millrace.sources.tables import read_table
 
 TRACKING_COLUMNS = ["order_num", "tracking_num", "pck_recieved_date", "package_deliver_date", "status", "address",
@@ -136,8 +137,7 @@ def tracking_partitioned_export(spark: SparkSession, base: str, output: str | No
     and read back with the input's schema."""
     path = output or f"{job_folder(spark, 'tracking_export')}/updates"
     updates = _updates(spark, base)
-    updates.repartition("file_date", "status").write.mode("overwrite").partitionBy("file_date", "status") \
-        .parquet(path)
+    write_partitioned(updates, path, ["file_date", "status"])
     return spark.read.schema(updates.schema).parquet(path).select(*TRACKING_COLUMNS)
 
 

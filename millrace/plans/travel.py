@@ -24,6 +24,7 @@ from millrace.operators.maintenance import change_feed, scd2_by_date_replay, scd
 from millrace.operators.quality import check_constraints, foreign_key_orphans, verify_by_group
 from millrace.operators.windows import ordered_neighbors
 from millrace.session import job_folder
+from millrace.sources.files import overwrite_partitions, write_partitioned
 from millrace.sources.tables import read_table
 
 BOOKING_COLUMNS = ["booking_id", "customer_id", "booking_date", "amount", "booking_type", "quantity", "discount",
@@ -139,15 +140,14 @@ def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = N
         passing_days(report.filter(F.col("file") == "customers")), "file_date")
     loaded = bookings.join(days, "file_date", "left_semi")
     day_customers = customers.join(days, "file_date", "left_semi")
-    loaded.withColumn("ingested_at", F.current_timestamp()).write.mode("overwrite") \
-        .partitionBy("file_date").parquet(f"{root}/bookings_loaded")
+    write_partitioned(loaded.withColumn("ingested_at", F.current_timestamp()), f"{root}/bookings_loaded",
+                      ["file_date"])
     joined = loaded.join(day_customers.select("file_date", "customer_id"), ["file_date", "customer_id"]) \
         .filter(F.col("quantity") > 0)
     day_sums = joined.groupBy("file_date", "booking_type", "customer_id").agg(
         F.sum(F.col("amount") - F.col("discount")).cast("bigint").alias("total_amount_sum"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sum"))
-    day_sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date") \
-        .parquet(f"{root}/day_sums")
+    overwrite_partitions(day_sums, f"{root}/day_sums", ["file_date"])
     fact = spark.read.parquet(f"{root}/day_sums").groupBy("booking_type", "customer_id").agg(
         F.sum("total_amount_sum").cast("bigint").alias("total_amount_sum"),
         F.sum("total_quantity_sum").cast("bigint").alias("total_quantity_sum"))

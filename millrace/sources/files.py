@@ -102,15 +102,27 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
+def cluster_for_write(df: DataFrame, cols: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Range-partition rows by the output partition columns.
+
+    Each write task then covers a contiguous run of output partitions and
+    writes one file per partition it holds, while a partition value with an
+    outsized share of rows is cut over several tasks by the range sampling.
+    The explicit task count keeps adaptive execution from folding a write of
+    many small partitions into a single task.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols)
+
+
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Partitioned Parquet; rows are clustered by the partition columns first
-    so each task writes few files per partition."""
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    """Partitioned Parquet, clustered by the partition columns first."""
+    cluster_for_write(df, cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
-    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cluster_for_write(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 

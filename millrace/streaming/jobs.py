@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -199,3 +199,88 @@ def match_orders_payments(events: DataFrame, watermark: str = "1 hour") -> DataF
     return (events.withWatermark("event_time", watermark).groupBy("order_id")
             .applyInPandasWithState(_match_orders, MATCH_OUTPUT, MATCH_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+HELD_FIELDS = ["order_date", "created_at", "customer_id", "order_amount", "event_us"]
+
+
+def match_in_order(events: DataFrame, hold_us: int) -> tuple[DataFrame, DataFrame]:
+    """Order/payment matching over a set of events, as window functions.
+
+    After any order a key is open and after any payment it is closed, so an
+    event takes effect exactly when its kind differs from the previous
+    event's kind (a first event takes effect if it is an order).  A payment
+    right after an order matches the order that opened the run when it
+    falls within ``hold_us`` of it.  Events are ordered by ``_seq`` (carried
+    state first), event time, orders before payments, partition, offset.
+
+    Returns (matches, open orders at the end as carried state).
+    """
+    w = Window.partitionBy("order_id").orderBy("_seq", "event_us", "is_payment", "partition", "offset")
+    prev_pay = F.lag("is_payment").over(w)
+    opened = ~F.col("is_payment") & (F.col("_prev_pay").isNull() | F.col("_prev_pay"))
+    held = F.last(F.when(opened, F.struct(*HELD_FIELDS)), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = (events.withColumn("_prev_pay", prev_pay).withColumn("_held", held)
+              .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    matches = marked.filter(F.col("is_payment") & ~F.col("_prev_pay")
+                            & (F.col("event_us") <= F.col("_held.event_us") + F.lit(hold_us))).select(
+        "order_id", F.col("_held.order_date").alias("order_date"), F.col("_held.created_at").alias("created_at"),
+        F.col("_held.customer_id").alias("customer_id"), F.col("_held.order_amount").alias("order_amount"),
+        "payment_id", "payment_date", "payment_amount")
+    still_open = marked.filter(F.col("_is_last") & ~F.col("is_payment")).select(
+        "order_id", *[F.col(f"_held.{c}").alias(c) for c in HELD_FIELDS])
+    return matches, still_open
+
+
+def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int = 15 * 60 * 1_000_000,
+                                   lateness_us: int = 3600 * 1_000_000, timeout_s: float = 600) -> DataFrame:
+    """Stateful order/payment matching of a stream, one micro-batch at a time.
+
+    Open orders are carried between micro-batches in ``root/state`` (one
+    partition per batch id, with a marker row so an empty state is still a
+    committed state); each micro-batch's matches go to its own partition of
+    ``root/documents``.  A replayed micro-batch reads the state of the batch
+    before it and rewrites its own partitions, so restarts neither lose nor
+    repeat matches.  Open orders whose hold ended more than ``lateness_us``
+    before the newest event are dropped from the state.
+    """
+    state_path = f"{root}/state"
+    docs_path = f"{root}/documents"
+    cols = MATCH_EVENT_COLUMNS
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(*cols).withColumn("_seq", F.lit(1))
+        carried = None
+        try:
+            states = spark.read.parquet(state_path)
+            prev = states.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            if prev is not None:
+                carried = states.filter((F.col("batch_id") == prev) & F.col("order_id").isNotNull())
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        if carried is not None:
+            as_events = carried.select(
+                "order_id", F.lit(False).alias("is_payment"), "event_us",
+                F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
+                "order_date", "created_at", "customer_id", "order_amount",
+                F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("payment_date"),
+                F.lit(None).cast("int").alias("payment_amount"), F.lit(0).alias("_seq"))
+            new = as_events.unionByName(new)
+        new.persist()
+        matches, still_open = match_in_order(new, hold_us)
+        horizon = new.agg(F.max("event_us")).first()[0]
+        if horizon is not None:
+            still_open = still_open.filter(F.col("event_us") + F.lit(hold_us) >= F.lit(horizon - lateness_us))
+        marker = spark.createDataFrame([(None,)], "order_id string").select(
+            "order_id", *[F.lit(None).cast(t).alias(c) for c, t in
+                          zip(HELD_FIELDS, ["string", "string", "string", "int", "bigint"])])
+        for df, path in ((matches, docs_path), (still_open.unionByName(marker), state_path)):
+            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        new.unpersist()
+
+    run_foreach_batch(events, step, f"{root}/checkpoint", timeout_s=timeout_s)
+    return events.sparkSession.read.schema(MATCH_OUTPUT).parquet(docs_path).select(*MATCH_OUTPUT.names)
