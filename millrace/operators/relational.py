@@ -101,7 +101,7 @@ def descendants(edges: DataFrame, node: str, parent: str, root, checkpoint: bool
     links = edges.select(F.col(node).alias("node"), F.col(parent).alias("parent")).distinct()
     start = links.filter(F.col("node") == F.lit(root)).select(
         "node", F.lit(None).cast(links.schema["parent"].dataType).alias("parent"),
-        F.lit(1).alias("level"))
+        F.lit(1).alias("level")).dropDuplicates(["node"])
     reached = start
     frontier = start
     level = 1
