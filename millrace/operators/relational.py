@@ -235,3 +235,46 @@ def array_membership_join(left: DataFrame, right: DataFrame, value_col: str, arr
     """
     exploded = right.withColumn("_elem", F.explode(F.array_distinct(F.col(array_col))))
     return left.join(exploded, left[value_col] == exploded["_elem"], how).drop("_elem")
+
+
+def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Join with the small side broadcast only when it is proven small.
+
+    The small side's row count is checked first (one cheap job); above
+    ``max_rows`` the join falls back to Spark's own choice (a shuffled
+    sort-merge join), so a side that grows with the data never overwhelms
+    executor memory.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def generate_series(spark, start: int, stop: int, step: int = 1, name: str = "n") -> DataFrame:
+    """Integers from ``start`` to ``stop`` inclusive, generated in parallel."""
+    return spark.range(start, stop + 1, step).withColumnRenamed("id", name)
+
+
+def top_k_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
+    """The ``k`` largest distinct values of a column (a top-k report)."""
+    return df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(F.desc(col)).limit(k)
+
+
+def distinct_parents(df: DataFrame, child: str, parent: str, name: str | None = None) -> DataFrame:
+    """Rows of ``df`` that some row names as its parent (self join on the
+    parent key), each once: for example the managers of employees."""
+    parents = df.select(F.col(parent).alias("_p")).filter(F.col("_p").isNotNull()).distinct()
+    return df.join(parents, df[child] == parents["_p"], "left_semi")
+
+
+def aggregate_all(df: DataFrame, *aggs: Column) -> DataFrame:
+    """Whole-table aggregates as one row (no grouping key)."""
+    return df.agg(*aggs)
+
+
+def observed(df: DataFrame, name: str, *metrics: Column):
+    """Attach named metrics computed while ``df`` is evaluated (no extra
+    pass); read them from the returned Observation after an action."""
+    from pyspark.sql import Observation
+    observation = Observation(name)
+    return df.observe(observation, *metrics), observation

@@ -50,7 +50,7 @@ def read_delimited_collections(spark: SparkSession, path: str, columns: Sequence
         if kind == "array":
             out.append(F.split(c, item).alias(name))
         elif kind == "map":
-            out.append(F.str_to_map(c, F.lit(item_sep), F.lit(kv_sep)).alias(name))
+            out.append(F.str_to_map(c, F.lit(item), F.lit(re.escape(kv_sep))).alias(name))
         elif kind == "string":
             out.append(c)
         else:

@@ -284,3 +284,13 @@ def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int =
 
     run_foreach_batch(events, step, f"{root}/checkpoint", timeout_s=timeout_s)
     return events.sparkSession.read.schema(MATCH_OUTPUT).parquet(docs_path).select(*MATCH_OUTPUT.names)
+
+
+def stream_dedupe(stream: DataFrame, keys: Sequence[str], event_time: str | None = None,
+                  delay: str = "1 hour") -> DataFrame:
+    """Drop repeated keys from a stream.  With an event-time column the
+    dedupe state is bounded by a watermark of ``delay``: a repeat arriving
+    later than that is no longer recognised."""
+    if event_time is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
