@@ -371,8 +371,9 @@ FROM (SELECT DISTINCT * FROM travel_bookings WHERE booking_date IS NOT NULL) b
 
 def booking_amount_neighbors(spark: SparkSession, base: str) -> DataFrame:
     """Each booking's previous and next amount for its customer (by booking
-    date, NULL dates first, then booking id) and the change from the previous
-    amount (a missing previous booking counts as 0)."""
+    date, NULL dates first, then booking id, then amount when one booking id
+    repeats with different rows) and the change from the previous amount (a
+    missing previous booking counts as 0)."""
     rows = _bookings(spark, base).distinct().select("booking_id", "customer_id", "booking_date", "amount")
     out = ordered_neighbors(rows, "customer_id", ["booking_date", "booking_id"], "amount")
     return out.select("booking_id", "customer_id", "amount", F.col("_prev").alias("previous_amount"),
@@ -385,5 +386,5 @@ BOOKING_AMOUNT_NEIGHBORS_SQL = """
 SELECT booking_id, customer_id, amount, LAG(amount) OVER w AS previous_amount, LEAD(amount) OVER w AS next_amount,
        amount - LAG(amount, 1, 0) OVER w AS amount_change
 FROM (SELECT DISTINCT * FROM travel_bookings) b
-WINDOW w AS (PARTITION BY customer_id ORDER BY booking_date ASC NULLS FIRST, booking_id)
+WINDOW w AS (PARTITION BY customer_id ORDER BY booking_date ASC NULLS FIRST, booking_id, amount ASC NULLS FIRST)
 """
