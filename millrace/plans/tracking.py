@@ -53,7 +53,8 @@ JOIN (SELECT tracking_num, MAX(file_date) AS f FROM tracking_updates GROUP BY tr
 def tracking_latest_per_order(spark: SparkSession, base: str) -> DataFrame:
     """One row per order: the latest update; ties to the latest file, then the
     smallest status, then the smallest address."""
-    order = [F.desc("last_update_timestamp"), F.desc("file_date"), F.asc("status"), F.asc("address")]
+    order = [F.desc("last_update_timestamp"), F.desc("file_date"), F.asc("status"), F.asc("address"),
+             F.asc_nulls_first("pck_recieved_date"), F.asc_nulls_first("package_deliver_date"), F.asc("tracking_num")]
     return dedupe_by_key(_updates(spark, base), ["order_num"], order)
 
 
@@ -61,7 +62,9 @@ TRACKING_LATEST_PER_ORDER_SQL = """
 SELECT order_num, tracking_num, pck_recieved_date, package_deliver_date, status, address, last_update_timestamp,
        file_date FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY order_num ORDER BY last_update_timestamp DESC, file_date DESC,
-                                                              status ASC, address ASC) AS rn
+                                                              status ASC, address ASC,
+                                                              pck_recieved_date ASC NULLS FIRST,
+                                                              package_deliver_date ASC NULLS FIRST, tracking_num) AS rn
   FROM tracking_updates) t WHERE rn = 1
 """
 
