@@ -19,6 +19,7 @@ from millrace.operators.maintenance import current_state, latest_images, merge_u
 from millrace.operators.relational import group_concat, pivot_counts, rollup_levels
 from millrace.operators.windows import share_of_total, trailing_days
 from millrace.session import job_folder
+from millrace.sources.files import read_if_exists, replace_table
 from millrace.sources.tables import read_table, read_table_stream
 from millrace.streaming.jobs import reduce_by_key_across_batches, run_to_sink, stream_static_join
 
@@ -88,15 +89,15 @@ def payment_daily_rollup(spark: SparkSession, base: str, warehouse: str | None =
     root = warehouse or job_folder(spark, "payment_rollup")
     staged = latest_images(_changes(spark, base), "transaction_id").select(*PAYMENT_COLUMNS, "_commit_version")
     settled = staged.filter(F.col("transaction_status").isin("completed", "refunded"))
-    filtered = merge_upsert(None, settled, ["transaction_id"])
-    filtered.write.mode("overwrite").parquet(f"{root}/filtered")
-    filtered = spark.read.parquet(f"{root}/filtered")
+    filtered = replace_table(
+        merge_upsert(read_if_exists(spark, f"{root}/filtered"), settled, ["transaction_id"],
+                     order=["_commit_version"]), f"{root}/filtered")
     daily = filtered.groupBy(utc_date("transaction_timestamp").alias("transaction_date")).agg(
         F.sum("transaction_amount").alias("total_amount"),
         F.count_if(F.col("transaction_status") == "completed").alias("completed_transactions"),
         F.count_if(F.col("transaction_status") == "refunded").alias("refunded_transactions"))
-    merge_upsert(None, daily, ["transaction_date"]).write.mode("overwrite").parquet(f"{root}/daily")
-    return spark.read.parquet(f"{root}/daily")
+    return replace_table(merge_upsert(read_if_exists(spark, f"{root}/daily"), daily, ["transaction_date"]),
+                         f"{root}/daily")
 
 
 PAYMENT_DAILY_ROLLUP_SQL = """
@@ -127,12 +128,12 @@ def merchant_payment_enrich_merge(spark: SparkSession, base: str, target: str |
     """
     path = target or f"{job_folder(spark, 'enriched_payments')}/target"
     stage = latest_images(_changes(spark, base), "transaction_id").select(*PAYMENT_COLUMNS)
+    stage.write.mode("overwrite").parquet(f"{path}.staging")
     merchants = read_table(spark, base, "merchants")
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
-    enriched = enrich_with_merchants(stage, merchants).withColumn("loaded_at", stamp)
-    out = merge_upsert(None, enriched, ["transaction_id"]).select(*PAYMENT_COLUMNS, *MERCHANT_ATTRIBUTES, "loaded_at")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    enriched = enrich_with_merchants(spark.read.parquet(f"{path}.staging"), merchants).withColumn("loaded_at", stamp)
+    merged = merge_upsert(read_if_exists(spark, path), enriched, ["transaction_id"])
+    return replace_table(merged.select(*PAYMENT_COLUMNS, *MERCHANT_ATTRIBUTES, "loaded_at"), path)
 
 
 MERCHANT_PAYMENT_ENRICH_MERGE_ROWS_SQL = """

@@ -41,7 +41,7 @@ WHERE rn = 1 AND change_type = 'INSERT'
 """
 
 
-def _revenue(df: DataFrame):
+def _revenue():
     return F.col("ticket_price") * F.col("ticket_count")
 
 
@@ -57,7 +57,7 @@ def ticket_booking_insights(spark: SparkSession, base: str, warehouse: str | Non
         F.count(F.lit(1)).alias("total_bookings"),
         F.coalesce(F.sum(F.when(done, F.col("ticket_count"))), F.lit(0)).cast("bigint").alias("total_tickets_sold"),
         F.coalesce(F.sum(F.when(done, F.col("ticket_price"))), F.lit(0)).cast(MONEY).alias("price_sum"),
-        F.coalesce(F.sum(F.when(done, _revenue(live))), F.lit(0)).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum(F.when(done, _revenue())), F.lit(0)).cast(MONEY).alias("revenue"),
         F.count_if(F.col("status") == "CANCELLED").alias("total_cancellations"))
     insights.write.mode("overwrite").parquet(f"{root}/insights")
     return spark.read.parquet(f"{root}/insights")
@@ -87,7 +87,7 @@ def ticket_kpis(spark: SparkSession, base: str, start: str = KPI_START, end: str
     sets = ranged.groupingSets([[], ["status"], ["movie_id"]], "status", "movie_id").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("ticket_count").cast("bigint").alias("tickets"),
-        F.sum(_revenue(ranged)).cast(MONEY).alias("revenue"),
+        F.sum(_revenue()).cast(MONEY).alias("revenue"),
         F.grouping_id().alias("_gid"))
     dimension = F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "status").otherwise("movie")
     value = F.when(F.col("_gid") == 1, F.col("status")).when(F.col("_gid") == 2, F.col("movie_id"))
@@ -117,8 +117,8 @@ def ticket_revenue_by_movie(spark: SparkSession, base: str) -> DataFrame:
     out = live.groupBy("movie_id").agg(
         F.sum("ticket_count").cast("bigint").alias("tickets"),
         F.round(F.avg("ticket_price"), 2).cast("decimal(10,2)").alias("mean_price"),
-        F.sum(_revenue(live)).cast(MONEY).alias("revenue"),
-        F.count_if(_revenue(live) > 50).alias("high_value_bookings"))
+        F.sum(_revenue()).cast(MONEY).alias("revenue"),
+        F.count_if(_revenue() > 50).alias("high_value_bookings"))
     tier = F.when(F.col("revenue") > 100, "High").when(F.col("revenue") > 50, "Medium").otherwise("Low")
     return out.withColumn("tier", tier)
 

@@ -143,6 +143,31 @@ def append_with_new_columns(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.option("mergeSchema", True).parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write the next version of a table that ``df`` may itself read.
+
+    The new rows go to a fresh sibling folder first and are read back from
+    there, so the old version is never overwritten while it is being read;
+    the table is then rewritten from the staged copy.
+    """
+    import uuid
+    staged = f"{path}.next-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(staged)
+    spark = df.sparkSession
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with the schema it was written with."""
     return spark.read.schema(schema).parquet(path)

@@ -123,3 +123,14 @@ def test_topic_raw_landing_restart_keeps_rows_once(spark, sf_small):
     again = topics.topic_raw_landing(spark, sf_small, sink=root).count()
     source = spark.read.parquet(f"{sf_small}/topic_messages.parquet").count()
     assert first == again == source
+
+
+def test_upsert_jobs_rerun_against_their_targets(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="upserts-")
+    first = sorted(tuple(r) for r in payments.payment_daily_rollup(spark, sf_small, warehouse=root).collect())
+    again = sorted(tuple(r) for r in payments.payment_daily_rollup(spark, sf_small, warehouse=root).collect())
+    assert first == again
+    target = f"{root}/enriched"
+    first_count = payments.merchant_payment_enrich_merge(spark, sf_small, target=target).count()
+    b = payments.merchant_payment_enrich_merge(spark, sf_small, target=target)
+    assert first_count == b.count() == b.select("transaction_id").distinct().count()
