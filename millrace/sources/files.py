@@ -160,11 +160,16 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     there, so the old version is never overwritten while it is being read;
     the table is then rewritten from the staged copy.
     """
+    import shutil
     import uuid
     staged = f"{path}.next-{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").parquet(staged)
     spark = df.sparkSession
     spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    if "://" not in staged or staged.startswith("file:"):
+        # the staged copy was made by this call; on shared object stores a
+        # lifecycle rule on the ``.next-`` prefix removes it instead
+        shutil.rmtree(staged.replace("file:", ""), ignore_errors=True)
     return spark.read.parquet(path)
 
 
