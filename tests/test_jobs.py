@@ -1,4 +1,4 @@
-"""Jobs whose result has no reference SQL: checked by round trips, hand-built
+"""Jobs whose result has no SQL statement beside it: checked by round trips, hand-built
 rows and restarts."""
 
 import datetime as dt
