@@ -95,19 +95,21 @@ def descendants(edges: DataFrame, node: str, parent: str, root, checkpoint: bool
 
     A breadth-first frontier walk: each level is one equi-join of the current
     frontier with the parent links, minus nodes already reached (so cycles
-    end).  The loop runs once per tree level, not per row; every level's
-    result is checkpointed to keep the lineage short.
+    end).  The loop runs once per tree level, not per row; each level is
+    checkpointed once, so the reached set is a union of short lineages.
     """
     links = edges.select(F.col(node).alias("node"), F.col(parent).alias("parent")).distinct()
     start = links.filter(F.col("node") == F.lit(root)).select(
         "node", F.lit(None).cast(links.schema["parent"].dataType).alias("parent"),
         F.lit(1).alias("level")).dropDuplicates(["node"])
-    reached = start
-    frontier = start
+    levels = [start.checkpoint() if checkpoint else start]
     level = 1
     while max_depth is None or level < max_depth:
         level += 1
-        step = (links.join(frontier.select(F.col("node").alias("parent")), "parent")
+        reached = levels[0]
+        for lv in levels[1:]:
+            reached = reached.unionByName(lv)
+        step = (links.join(levels[-1].select(F.col("node").alias("parent")), "parent")
                 .join(reached.select("node"), "node", "left_anti")
                 .select("node", "parent", F.lit(level).alias("level"))
                 .dropDuplicates(["node"]))
@@ -115,11 +117,11 @@ def descendants(edges: DataFrame, node: str, parent: str, root, checkpoint: bool
             step = step.checkpoint()
         if step.isEmpty():
             break
-        reached = reached.unionByName(step)
-        if checkpoint:
-            reached = reached.checkpoint()
-        frontier = step
-    return reached
+        levels.append(step)
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out
 
 
 def classify_nodes(df: DataFrame, node: str, parent: str) -> DataFrame:
