@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import use_utc
@@ -25,12 +27,17 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream with its own fixed schema.
 
-    A file stream watches a folder; the glob filter limits it to this table's
-    files, so new files of the table arriving in the folder are picked up.
+    A table stored as a folder of part files is streamed as that folder, so
+    each newly arriving part file becomes new input.  A table stored as a
+    single file is streamed through its parent folder with a glob filter.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    local = path.replace("file:", "") if "://" not in path or path.startswith("file:") else None
+    if local is None or os.path.isdir(local):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
