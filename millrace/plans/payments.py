@@ -271,10 +271,10 @@ def merchant_sales_combine(partials: DataFrame) -> DataFrame:
 
 def merchant_net_sales(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Streaming merchant totals from the change feed: each micro-batch's
-    sums are merged into the merchant totals table.  Every micro-batch writes
-    its sums under its own batch id, so a replayed batch replaces them rather
-    than counting twice; the checkpoint makes a restart resume after the last
-    committed batch."""
+    sums are merged into the merchant totals table.  The totals are versioned
+    by batch id and each version is built from the one before, so a replayed
+    batch rebuilds its own version rather than counting twice; the checkpoint
+    makes a restart resume after the last committed batch."""
     root = warehouse or job_folder(spark, "merchant_net_sales")
     stream = read_table_stream(spark, base, "payment_changes")
     totals = reduce_by_key_across_batches(

@@ -150,8 +150,8 @@ def test_merchant_totals_over_many_micro_batches_equal_one_pass(spark, sf_small)
               .option("recursiveFileLookup", True).parquet(f"{folder}/in"))
     totals = reduce_by_key_across_batches(stream, payments.merchant_sales_partial, f"{folder}/job",
                                           combine=payments.merchant_sales_combine)
-    batches = {d for d in __import__("os").listdir(f"{folder}/job/partials") if d.startswith("batch_id=")}
-    assert len(batches) == 3
+    versions = {d for d in __import__("os").listdir(f"{folder}/job/state") if d.startswith("version=")}
+    assert versions == {"version=1", "version=2"}
     got = totals.withColumn("net_sales", F.col("total_sales") + F.col("total_refunds"))
     assert_same_rows(got.select("merchant_id", "total_sales", "total_refunds", "net_sales"), duck_connect(sf_small),
                      payments.MERCHANT_NET_SALES_SQL)
