@@ -198,19 +198,21 @@ def ingest_new_partitions(incoming: DataFrame, target: str, partition_col: str)
     """Append only the partitions of ``incoming`` that ``target`` lacks.
 
     Each value of ``partition_col`` stands for one arriving file.  Loaded
-    values are read back from the target's own partitions, so rerunning after
-    a failure loads every file exactly once; a partial write of one
-    partition is replaced whole by dynamic partition overwrite.
+    values are kept in a small ledger table beside the target (one row per
+    loaded file), so finding new files never scans the loaded data.  The
+    ledger is written after the data: a run that fails in between loads those
+    files again on the next run, and dynamic partition overwrite replaces
+    them whole, so every file ends up loaded exactly once.
     """
     spark = incoming.sparkSession
-    try:
-        loaded = spark.read.parquet(target).select(partition_col).distinct()
-        fresh = incoming.join(loaded, partition_col, "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        fresh = incoming
+    ledger_path = f"{target}_loaded"
+    ledger = read_if_exists(spark, ledger_path)
+    fresh = incoming if ledger is None else incoming.join(ledger, partition_col, "left_anti")
+    fresh = fresh.persist()
     overwrite_partitions(fresh, target, [partition_col])
+    fresh.select(partition_col).distinct().withColumn("loaded_at", F.current_timestamp()) \
+        .write.mode("append").parquet(ledger_path)
+    fresh.unpersist()
     return spark.read.parquet(target)
 
 

@@ -279,6 +279,7 @@ def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int =
     state_path = f"{root}/state"
     docs_path = f"{root}/documents"
     cols = MATCH_EVENT_COLUMNS
+    written: list[int] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -312,6 +313,11 @@ def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int =
             (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
         new.unpersist()
+        written.append(batch_id)
+        local = _local_path(state_path)
+        if local and len(written) > 2:
+            # state versions older than the previous one, written by this run, are no longer read
+            shutil.rmtree(f"{local}/batch_id={written[-3]}", ignore_errors=True)
 
     run_foreach_batch(events, step, f"{root}/checkpoint", timeout_s=timeout_s)
     return events.sparkSession.read.schema(MATCH_OUTPUT).parquet(docs_path).select(*MATCH_OUTPUT.names)

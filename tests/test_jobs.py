@@ -155,3 +155,14 @@ def test_merchant_totals_over_many_micro_batches_equal_one_pass(spark, sf_small)
     got = totals.withColumn("net_sales", F.col("total_sales") + F.col("total_refunds"))
     assert_same_rows(got.select("merchant_id", "total_sales", "total_refunds", "net_sales"), duck_connect(sf_small),
                      payments.MERCHANT_NET_SALES_SQL)
+
+
+def test_medallion_rerun_ingests_each_file_once(spark, sf_small):
+    from millrace.plans import clinic
+    root = tempfile.mkdtemp(prefix="medallion-")
+    first = clinic.medallion_tables(spark, sf_small, warehouse=root)["bronze"].count()
+    again = clinic.medallion_tables(spark, sf_small, warehouse=root)
+    source = spark.read.parquet(f"{sf_small}/admissions.parquet").count()
+    assert first == again["bronze"].count() == again["silver"].count() == source
+    gold = again["gold_by_diagnosis"].agg(F.sum("patient_count")).first()[0]
+    assert gold == source
