@@ -81,3 +81,17 @@ def ordered_neighbors(df: DataFrame, part: str, order: Sequence[str], value: str
         F.when(from_before, F.col(f"_before.{value}")).otherwise(F.col("_prev")).alias("_prev"),
         F.when(from_after, F.col(f"_after.{value}")).otherwise(F.col("_next")).alias("_next"),
         ((F.col("_rn") > 1) | from_before).alias("_has_prev"))
+
+
+def total_excluding_current(df: DataFrame, part: Sequence[str], value: str, out: str) -> DataFrame:
+    """The group total minus the row's own value (NULL values count as 0)."""
+    w = Window.partitionBy(*part)
+    return df.withColumn(out, F.sum(value).over(w) - F.coalesce(F.col(value), F.lit(0)))
+
+
+def value_range_sum(df: DataFrame, part: Sequence[str], order: str, value: str, below: int, above: int,
+                    out: str) -> DataFrame:
+    """Sum of ``value`` over rows whose ``order`` lies within ``below`` under
+    and ``above`` over the current row's (a frame by value, not by rows)."""
+    w = Window.partitionBy(*part).orderBy(order).rangeBetween(-below, above)
+    return df.withColumn(out, F.sum(value).over(w))

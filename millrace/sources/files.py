@@ -173,6 +173,11 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refresh_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Recompute a materialised aggregate and replace its stored copy."""
+    return replace_table(summary, path)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with the schema it was written with."""
     return spark.read.schema(schema).parquet(path)

@@ -21,10 +21,15 @@ REGISTRY_FRAME_BYTES = 5
 
 
 def read_messages(spark: SparkSession, fmt: str, options: Mapping[str, str], schema: T.StructType | str,
-                  value_col: str = "value") -> DataFrame:
+                  value_col: str = "value", source_schema: T.StructType | str | None = None) -> DataFrame:
     """A message stream with its JSON payload parsed into columns (plus
-    ``_ok``), keeping the record coordinates the source provides."""
-    raw = spark.readStream.format(fmt).options(**options).load()
+    ``_ok``), keeping the record coordinates the source provides.  Sources
+    with a fixed record layout (brokers) need no ``source_schema``; file
+    sources of landed records do."""
+    reader = spark.readStream.format(fmt).options(**options)
+    if source_schema is not None:
+        reader = reader.schema(source_schema)
+    raw = reader.load()
     keep = [c for c in raw.columns if c != value_col]
     text = F.col(value_col).cast("string")
     return raw.select(*keep, text.alias(value_col), parse_object(text, schema).alias("_m")).select(

@@ -168,3 +168,53 @@ def test_stream_dedupe_keeps_one_per_key(spark):
     stream = spark.readStream.schema("k string, ts timestamp").parquet(f"{folder}/in")
     jobs.run_to_sink(jobs.stream_dedupe(stream, ["k"], "ts"), f"{folder}/out", f"{folder}/chk")
     assert sorted(r.k for r in spark.read.parquet(f"{folder}/out").collect()) == ["a", "b"]
+
+
+def test_json_readers_and_exports(spark):
+    folder = tempfile.mkdtemp(prefix="json-")
+    with open(f"{folder}/lines.json", "w") as fh:
+        fh.write('{"id": 1, "c": {"city": "x"}, "tags": ["a"]}\n{"id": 2, "c": null, "tags": []}\nnot json\n')
+    schema = "id int, c struct<city: string>, tags array<string>"
+    assert files.read_json_lines(spark, f"{folder}/lines.json", schema, drop_malformed=True).count() == 2
+    with open(f"{folder}/doc.json", "w") as fh:
+        fh.write('[\n {"id": 1,\n  "tags": ["a", "b"]},\n {"id": 2, "tags": []}\n]\n')
+    assert files.read_json_document(spark, f"{folder}/doc.json", "id int, tags array<string>").count() == 2
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 12, 0, 0, 5)), (2, None)], "id int, ts timestamp")
+    files.export_json(df, f"{folder}/out_json")
+    text = "".join(open(os.path.join(f"{folder}/out_json", n)).read()
+                   for n in os.listdir(f"{folder}/out_json") if n.endswith(".json"))
+    assert "2024-01-01T12:00:00.000005Z" in text
+    files.export_csv(df, f"{folder}/out_csv", single_file=True, quote_all=True)
+    parts = [n for n in os.listdir(f"{folder}/out_csv") if n.endswith(".csv")]
+    assert len(parts) == 1
+
+
+def test_catalog_tables_and_views(spark):
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    df = spark.createDataFrame([(1, "a")], "id int, s string")
+    saved = tables.save_table(df, "saved_rows_t1", mode="overwrite", path=f"{folder}/saved")
+    assert saved.count() == 1
+    ext = tables.external_table(spark, "external_rows_t1", f"{folder}/saved", schema_ddl="id int, s string")
+    assert ext.count() == 1
+    view = tables.define_view(spark, "rows_view_t1", "SELECT id * 2 AS twice FROM external_rows_t1")
+    assert view.first().twice == 2
+
+
+def test_read_messages_from_a_file_stream(spark):
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    spark.createDataFrame([("k1", '{"a": 1}'), ("k2", "{bad")], "key string, value string").write.parquet(f"{folder}/in")
+    stream = messages.read_messages(spark, "parquet", {"path": f"{folder}/in"}, "a int",
+                                    source_schema="key string, value string")
+    assert stream.isStreaming
+    jobs.run_to_sink(stream, f"{folder}/out", f"{folder}/chk")
+    got = sorted((r.key, r.a, r._ok) for r in spark.read.parquet(f"{folder}/out").collect())
+    assert got == [("k1", 1, True), ("k2", None, False)]
+
+
+def test_frames_by_value_and_excluding_current(spark):
+    from millrace.operators import windows
+    df = spark.createDataFrame([("s", 100, 1), ("s", 150, 2), ("s", 400, 4)], "g string, amt int, v int")
+    got = {r.amt: r.t for r in windows.value_range_sum(df, ["g"], "amt", "v", 100, 200, "t").collect()}
+    assert got == {100: 3, 150: 3, 400: 4}
+    ex = {r.amt: r.e for r in windows.total_excluding_current(df, ["g"], "v", "e").collect()}
+    assert ex == {100: 6, 150: 5, 400: 3}
