@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, part: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    """Running sum with the default RANGE frame: rows tied on ``order`` share
-    one value (a ROWS frame would split them)."""
-    w = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+    """Running sum in which rows tied on ``order`` share one value (the
+    RANGE-frame result; a ROWS frame would split them).
+
+    Values are first summed per (part, order value) with map-side partial
+    aggregation, the running sum runs over those per-value totals, and the
+    totals are joined back on (part, order).  The window then holds one row
+    per distinct order value of a group (for dates, one per day), so a group
+    holding a large share of the rows no longer lands in one task whole.
+    NULL values are ignored; the total stays NULL until a value appears.
+    """
+    part = list(part)
+    totals = df.groupBy(*part, order).agg(F.sum(value).alias("_step"))
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = totals.withColumn(out, F.sum("_step").over(w)).drop("_step")
+    keys = [*part, order]
+    right = running.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], out)
+    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)]
+    return df.alias("_l").join(right, cond, "left").select("_l.*", out)
 
 
 def neighbors(df: DataFrame, part: Sequence[str], order: Sequence[Column], value: str,

@@ -8,7 +8,7 @@ use dynamic partition overwrite so reruns replace exactly their partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.relational import dedupe_by_key
@@ -27,9 +27,15 @@ def _updates(spark, base) -> DataFrame:
 
 def latest_file_rows(files: DataFrame, key: str, file_col: str = "file_date") -> DataFrame:
     """For each key, exactly the rows of the latest file that holds the key
-    (repeats kept): the state after replacing rows by key file by file."""
-    w = Window.partitionBy(key)
-    return files.withColumn("_last", F.max(file_col).over(w)).filter(F.col(file_col) == F.col("_last")).drop("_last")
+    (repeats kept): the state after replacing rows by key file by file.
+
+    The latest file per key is a grouped maximum (partially aggregated
+    map-side); rows are then kept by an equi-join on (key, latest file), so a
+    key with a large share of rows is spread over tasks by file date instead
+    of being gathered into one window partition.
+    """
+    latest = files.groupBy(key).agg(F.max(file_col).alias(file_col))
+    return files.join(latest, [key, file_col], "left_semi")
 
 
 def order_tracking_load(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:

@@ -16,13 +16,13 @@ hot customer over many tasks (``millrace.operators.windows``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import consecutive_keys
 from millrace.operators.maintenance import change_feed, scd2_by_date_replay, scd2_on_change_replay, state_as_of
 from millrace.operators.quality import check_constraints, foreign_key_orphans, verify_by_group
-from millrace.operators.windows import ordered_neighbors
+from millrace.operators.windows import ordered_neighbors, running_total
 from millrace.session import job_folder
 from millrace.sources.files import overwrite_partitions, write_partitioned
 from millrace.sources.tables import read_table
@@ -352,13 +352,12 @@ def customer_booking_running_total(spark: SparkSession, base: str) -> DataFrame:
     date share the value.  Amounts are first summed per (customer, day), so
     the window sees one row per day of each customer, and the daily running
     totals are joined back to the bookings on (customer, day)."""
-    rows = _bookings(spark, base).filter(F.col("booking_date").isNotNull()).distinct()
-    days = rows.groupBy("customer_id", "booking_date").agg(F.sum("amount").alias("day_amount"))
-    w = Window.partitionBy("customer_id").orderBy("booking_date").rowsBetween(Window.unboundedPreceding, 0)
-    running = days.withColumn("running_amount", F.sum("day_amount").over(w).cast("bigint")).drop("day_amount")
-    return rows.select("booking_id", "customer_id", "booking_date", "amount").join(
-        running, ["customer_id", "booking_date"]).select(
-        "booking_id", "customer_id", "booking_date", "amount", "running_amount")
+    rows = _bookings(spark, base).filter(F.col("booking_date").isNotNull()) \
+        .select("booking_id", "customer_id", "booking_date", "amount", *[c for c in BOOKING_COLUMNS if c not in (
+            "booking_id", "customer_id", "booking_date", "amount")]).distinct()
+    out = running_total(rows, ["customer_id"], "booking_date", "amount", "running_amount")
+    return out.select("booking_id", "customer_id", "booking_date", "amount",
+                      F.col("running_amount").cast("bigint").alias("running_amount"))
 
 
 CUSTOMER_BOOKING_RUNNING_TOTAL_SQL = """
