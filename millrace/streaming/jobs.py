@@ -68,6 +68,7 @@ def _local_path(path: str) -> str | None:
 def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], root: str,
                                  combine: Callable[[DataFrame], DataFrame] | None = None,
                                  finish: Callable[[DataFrame], DataFrame] | None = None,
+                                 side: Callable[[DataFrame, int], None] | None = None,
                                  timeout_s: float = 600) -> DataFrame:
     """Maintain a keyed table from a stream with an associative reduction.
 
@@ -80,7 +81,8 @@ def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame
     version from the one before it, so nothing is counted twice, and each
     micro-batch costs one pass over the keyed state, not over the history.
     After each micro-batch the readable table ``root/table`` is rewritten as
-    ``finish(state)``.  Returns the final table.
+    ``finish(state)``.  ``side`` receives each micro-batch and its id first,
+    for outputs such as rejects.  Returns the final table.
     """
     combine = combine or partial
     state_path = f"{root}/state"
@@ -89,6 +91,8 @@ def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if side is not None:
+            side(batch, batch_id)
         part = partial(batch)
         previous = None
         try:
