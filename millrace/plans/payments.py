@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_date
-from millrace.operators.maintenance import current_state, latest_images, merge_upsert, version_history
+from millrace.operators.maintenance import change_feed, current_state, latest_images, merge_upsert, version_history
 from millrace.operators.relational import group_concat, pivot_counts, rollup_levels
 from millrace.operators.windows import share_of_total, trailing_days
 from millrace.session import job_folder
@@ -313,3 +313,62 @@ SELECT p.transaction_id, p._commit_version, p._change_type, p.merchant_id, p.tra
        p.transaction_status, m.merchant_name, m.merchant_category, m.merchant_country
 FROM payment_changes p LEFT JOIN merchants m ON m.merchant_id = p.merchant_id
 """
+
+
+# --- time travel by time and changes between versions --------------------------------------
+
+AS_OF_TIME = "2024-06-30 23:59:59"
+
+
+def payments_as_of_time(spark: SparkSession, base: str, at: str = AS_OF_TIME) -> DataFrame:
+    """The payments table as of a point in time: the state at the last
+    commit version whose commit time is at or before ``at``."""
+    changes = _changes(spark, base)
+    version = changes.filter(F.col("_commit_timestamp") <= F.lit(at).cast("timestamp")) \
+        .select(F.max("_commit_version")).scalar()
+    return current_state(changes, "transaction_id", as_of=version).select(*PAYMENT_COLUMNS, "_commit_version")
+
+
+PAYMENTS_AS_OF_TIME_SQL = CURRENT_STATE_SQL_TEMPLATE.format(
+    version_filter=f"""AND _commit_version <= (SELECT MAX(_commit_version) FROM payment_changes
+                                             WHERE _commit_timestamp <= TIMESTAMPTZ '{AS_OF_TIME}+00')""")
+
+
+def payment_changes_between_versions(spark: SparkSession, base: str, start: int = AS_OF_VERSION,
+                                     end: int | None = None) -> DataFrame:
+    """The net change feed that turns the payments table at version
+    ``start`` into the table at ``end`` (default: the latest): inserts,
+    deletes, and pre- and post-images of transactions whose values changed."""
+    changes = _changes(spark, base)
+    before = current_state(changes, "transaction_id", as_of=start).select(*PAYMENT_COLUMNS)
+    after = current_state(changes, "transaction_id", as_of=end).select(*PAYMENT_COLUMNS)
+    compared = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    return change_feed(before, after, ["transaction_id"], compared)
+
+
+def _state_at(version_filter: str) -> str:
+    return CURRENT_STATE_SQL_TEMPLATE.format(version_filter=version_filter)
+
+
+PAYMENT_CHANGES_BETWEEN_VERSIONS_SQL = f"""
+WITH b AS ({_state_at(f"AND _commit_version <= {AS_OF_VERSION}")}), a AS ({_state_at("")})
+SELECT a.transaction_id, 'insert' AS change_type, a.upi_id, a.merchant_id, a.transaction_amount,
+       a.transaction_timestamp, a.transaction_status
+FROM a WHERE a.transaction_id NOT IN (SELECT transaction_id FROM b)
+UNION ALL
+SELECT b.transaction_id, 'delete', b.upi_id, b.merchant_id, b.transaction_amount, b.transaction_timestamp,
+       b.transaction_status
+FROM b WHERE b.transaction_id NOT IN (SELECT transaction_id FROM a)
+UNION ALL
+SELECT b.transaction_id, 'update_preimage', b.upi_id, b.merchant_id, b.transaction_amount, b.transaction_timestamp,
+       b.transaction_status
+FROM b JOIN a ON a.transaction_id = b.transaction_id
+WHERE (b.upi_id, b.merchant_id, b.transaction_amount, b.transaction_timestamp, b.transaction_status)
+      IS DISTINCT FROM (a.upi_id, a.merchant_id, a.transaction_amount, a.transaction_timestamp, a.transaction_status)
+UNION ALL
+SELECT a.transaction_id, 'update_postimage', a.upi_id, a.merchant_id, a.transaction_amount, a.transaction_timestamp,
+       a.transaction_status
+FROM b JOIN a ON a.transaction_id = b.transaction_id
+WHERE (b.upi_id, b.merchant_id, b.transaction_amount, b.transaction_timestamp, b.transaction_status)
+      IS DISTINCT FROM (a.upi_id, a.merchant_id, a.transaction_amount, a.transaction_timestamp, a.transaction_status)
+"""
