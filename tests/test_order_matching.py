@@ -147,3 +147,24 @@ def test_pandas_state_operator_agrees(spark, rows):
     frame = _events(spark, rows).toPandas()
     out = list(_match_orders(("M",), iter([frame]), State()))
     assert len(out) == 1 and out[0]["payment_id"].tolist() == ["pay-m"]
+
+
+def test_pandas_state_stream_matches_brute_force(spark, sf_small):
+    from millrace.streaming.jobs import match_orders_payments, run_to_sink
+    orders, payments = topics._orders_and_payments(spark, sf_small)
+    micros = F.unix_micros("event_time")
+    o = orders.filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "order_id", F.lit(False).alias("is_payment"), micros.alias("event_us"), "partition", "offset",
+        "order_date", "created_at", "customer_id", F.col("amount").alias("order_amount"),
+        F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("payment_date"),
+        F.lit(None).cast("int").alias("payment_amount"), "event_time")
+    p = payments.filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "order_id", F.lit(True).alias("is_payment"), micros.alias("event_us"), "partition", "offset",
+        F.lit(None).cast("string").alias("order_date"), F.lit(None).cast("string").alias("created_at"),
+        F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("int").alias("order_amount"),
+        "payment_id", "payment_date", F.col("amount").alias("payment_amount"), "event_time")
+    matched = match_orders_payments(o.unionByName(p).select(*MATCH_EVENT_COLUMNS, "event_time"))
+    folder = tempfile.mkdtemp(prefix="pandas-state-")
+    run_to_sink(matched, f"{folder}/out", f"{folder}/chk", timeout_s=300)
+    got = {tuple(r) for r in spark.read.schema(matched.schema).parquet(f"{folder}/out").collect()}
+    assert got == brute_force_matches(sf_small)
