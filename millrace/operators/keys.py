@@ -4,7 +4,8 @@ A global ``row_number()`` with no partitioning moves every row into one task.
 Instead the rows are range-partitioned by the ordering, numbered inside each
 partition, and shifted by the row counts of the partitions before them.  The
 offsets table has one row per partition, so broadcasting it is bounded by the
-partition count, not by the data.
+partition count, not by the data.  The range-partitioned rows are
+checkpointed once so every branch reads identical slices.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def consecutive_keys(df: DataFrame, order: Sequence[str], key_col: str, start_af
     """
     order = list(order)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # the slices are materialised once: numbering and per-slice counts must see the
+    # same rows in the same slice even when the input comes from a nondeterministic shuffle
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

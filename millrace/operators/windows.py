@@ -69,7 +69,8 @@ def ordered_neighbors(df: DataFrame, part: str, order: Sequence[str], value: str
     order = list(order)
     keys = [part, *order, value]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # materialised once so the neighbour scan and the edge table see the same slices
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid", part).orderBy(*order, value)
     local = (ranged.withColumn("_prev", F.lag(value).over(w))
              .withColumn("_next", F.lead(value).over(w))
