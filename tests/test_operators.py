@@ -227,3 +227,14 @@ def test_split_by_rules_names_failures_in_order(spark):
 def test_profile_nulls_counts_every_column(spark):
     df = spark.createDataFrame([(None, ""), (1, None)], "a int, b string")
     assert rows(quality.profile_nulls(df)) == [("a", 1), ("b", 1)]
+
+
+def test_consecutive_keys_over_shuffled_input_are_consecutive(spark):
+    # the input comes out of an aggregation shuffle, whose row order varies between computations
+    base = spark.range(0, 60000).select((F.col("id") % 9973).alias("k"), (F.col("id") % 7).alias("g"))
+    shuffled = base.groupBy("k").agg(F.min("g").alias("g"))
+    keyed = keys.consecutive_keys(shuffled, ["g", "k"], "key", partitions=11)
+    got = keyed.agg(F.min("key"), F.max("key"), F.count_distinct("key"), F.count(F.lit(1))).first()
+    assert tuple(got) == (1, 9973, 9973, 9973)
+    expect = shuffled.withColumn("key", F.row_number().over(Window.orderBy("g", "k")).cast("bigint"))
+    assert keyed.join(expect, ["g", "k", "key"], "left_anti").count() == 0
