@@ -54,11 +54,13 @@ def find_documents(df: DataFrame, spec: Mapping) -> DataFrame:
 def group_documents(df: DataFrame, by: Mapping[str, str], aggs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Group by dotted paths and aggregate: ``by`` maps output names to paths,
     ``aggs`` maps output names to (function, path) with function one of
-    ``sum``, ``avg``, ``min``, ``max``, ``count``; values are read as doubles
-    (unconvertible values count as NULL)."""
+    ``sum``, ``avg``, ``min``, ``max``, ``count``; summed and compared values
+    are read as doubles (unconvertible values count as NULL), ``count``
+    counts the non-NULL values as stored."""
     fns = {"sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max, "count": F.count}
     keys = [F.col(path).alias(name) for name, path in by.items()]
-    measures = [fns[fn](F.col(path).try_cast("double")).alias(name) for name, (fn, path) in aggs.items()]
+    measures = [(F.count(F.col(path)) if fn == "count" else fns[fn](F.col(path).try_cast("double"))).alias(name)
+                for name, (fn, path) in aggs.items()]
     return df.groupBy(*keys).agg(*measures)
 
 

@@ -139,3 +139,25 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS da
        CAST(quarter(d) AS INTEGER) AS quarter
 FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
 """
+
+
+def rental_amounts_by_car_make(spark: SparkSession, base: str) -> DataFrame:
+    """Document-style grouping of the nested rental records: per car make
+    (a nested field), the number of rentals, the mean and total amount read
+    as doubles, over rentals picked up at an airport location."""
+    from millrace.operators.documents import find_documents, group_documents
+    airport = find_documents(_rentals(spark, base), {"rental_location.pickup_location": {"$exists": True}}) \
+        .filter(F.col("rental_location.pickup_location").contains("Airport"))
+    grouped = group_documents(airport, {"make": "car.make"},
+                              {"avg_amount": ("avg", "amount"), "total_amount": ("sum", "amount"),
+                               "rentals": ("count", "rental_id")})
+    return grouped.select("make", F.col("rentals").cast("bigint"), "avg_amount", "total_amount")
+
+
+RENTAL_AMOUNTS_BY_CAR_MAKE_SQL = """
+SELECT car.make AS make, CAST(COUNT(rental_id) AS BIGINT) AS rentals,
+       AVG(amount) AS avg_amount, SUM(amount) AS total_amount
+FROM rentals
+WHERE rental_location.pickup_location IS NOT NULL AND contains(rental_location.pickup_location, 'Airport')
+GROUP BY car.make
+"""
