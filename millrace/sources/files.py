@@ -213,11 +213,10 @@ def ingest_new_partitions(incoming: DataFrame, target: str, partition_col: str)
     ledger_path = f"{target}_loaded"
     ledger = read_if_exists(spark, ledger_path)
     fresh = incoming if ledger is None else incoming.join(ledger, partition_col, "left_anti")
-    fresh = fresh.persist()
     overwrite_partitions(fresh, target, [partition_col])
+    # the ledger needs only the partition column, which the scan reads alone
     fresh.select(partition_col).distinct().withColumn("loaded_at", F.current_timestamp()) \
         .write.mode("append").parquet(ledger_path)
-    fresh.unpersist()
     return spark.read.parquet(target)
 
 
