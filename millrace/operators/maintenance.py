@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.relational import latest_by_key
+from millrace.operators.relational import dedupe_by_key, latest_by_key
 
 OPEN_END = _dt.date(9999, 12, 31)
 
@@ -62,7 +62,6 @@ def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence
                      order: Sequence[Column]) -> DataFrame:
     """First write wins: new keys insert their first row by ``order``; keys
     already present are left alone."""
-    from millrace.operators.relational import dedupe_by_key
     keys = _cols(keys)
     first = dedupe_by_key(source, keys, order)
     if target is None:
