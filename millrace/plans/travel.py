@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import consecutive_keys
-from millrace.operators.maintenance import change_feed, scd2_by_date_replay, scd2_on_change_replay, state_as_of
+from millrace.operators.maintenance import (change_feed, scd2_by_date, scd2_by_date_replay, scd2_on_change,
+                                            scd2_on_change_replay, state_as_of)
 from millrace.operators.quality import check_constraints, foreign_key_orphans, verify_by_group
 from millrace.operators.windows import ordered_neighbors, running_total
 from millrace.session import job_folder
-from millrace.sources.files import overwrite_partitions, write_partitioned
+from millrace.sources.files import overwrite_partitions, read_if_exists, replace_table, write_partitioned
 from millrace.sources.tables import read_table
 
 BOOKING_COLUMNS = ["booking_id", "customer_id", "booking_date", "amount", "booking_type", "quantity", "discount",
@@ -387,3 +388,47 @@ SELECT booking_id, customer_id, amount, LAG(amount) OVER w AS previous_amount, L
 FROM (SELECT DISTINCT * FROM travel_bookings) b
 WINDOW w AS (PARTITION BY customer_id ORDER BY booking_date ASC NULLS FIRST, booking_id, amount ASC NULLS FIRST)
 """
+
+
+# --- daily operation ---------------------------------------------------------------------------
+
+def apply_customer_file_by_date(spark: SparkSession, base: str, day, dimension: str) -> bool:
+    """Daily run of the date-stamped dimension: gate the customer file of
+    ``day`` and, if it passes, close open rows and append its rows in the
+    dimension stored at ``dimension``.  Returns whether the file was applied.
+    A day whose file was already applied is left as it is."""
+    day = F.lit(day).cast("date")
+    file = applied_customer_files(_snapshots(spark, base).filter(F.col("file_date") == day)) \
+        .select(*SNAPSHOT_COLUMNS)
+    if file.isEmpty():
+        return False
+    stored = read_if_exists(spark, dimension)
+    if stored is not None and not stored.filter(F.col("file_date") == day).isEmpty():
+        return True
+    replace_table(scd2_by_date(stored, file, ["customer_id"]), dimension)
+    return True
+
+
+def apply_customer_file_on_change(spark: SparkSession, base: str, day, dimension: str) -> bool:
+    """Daily run of the change-tracked dimension for the customer file of
+    ``day``: skipped when the file holds two different rows for a customer;
+    otherwise changed or new customers get a new current version.  Surrogate
+    keys continue after the largest key stored."""
+    day_col = F.lit(day).cast("date")
+    rows = _snapshots(spark, base).filter(F.col("file_date") == day_col).select(*SNAPSHOT_COLUMNS).distinct()
+    if rows.isEmpty() or not rows.groupBy("customer_id").count().filter("count > 1").isEmpty():
+        return False
+    stored = read_if_exists(spark, dimension)
+    versions = None if stored is None else stored.drop("customer_key")
+    nxt = scd2_on_change(versions, rows, "customer_id", TRACKED, day_col)
+    if stored is None:
+        keyed = consecutive_keys(nxt, ["customer_id", "effective_date"], "customer_key")
+    else:
+        known = nxt.join(stored.select("customer_id", "effective_date", "customer_key"),
+                         ["customer_id", "effective_date"], "left")
+        fresh = known.filter(F.col("customer_key").isNull()).drop("customer_key")
+        top = stored.select(F.coalesce(F.max("customer_key"), F.lit(0))).scalar()
+        keyed = known.filter(F.col("customer_key").isNotNull()).unionByName(
+            consecutive_keys(fresh, ["customer_id", "effective_date"], "customer_key", start_after=top))
+    replace_table(keyed, dimension)
+    return True

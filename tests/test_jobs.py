@@ -166,3 +166,26 @@ def test_medallion_rerun_ingests_each_file_once(spark, sf_small):
     assert first == again["bronze"].count() == again["silver"].count() == source
     gold = again["gold_by_diagnosis"].agg(F.sum("patient_count")).first()[0]
     assert gold == source
+
+
+def test_daily_dimension_runs_equal_the_replay(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="daily-dim-")
+    snaps = spark.read.parquet(f"{sf_small}/traveler_snapshots.parquet")
+    days = [r.file_date for r in snaps.select("file_date").distinct().orderBy("file_date").limit(6).collect()]
+    for day in days:
+        travel.apply_customer_file_by_date(spark, sf_small, day, f"{root}/by_date")
+        travel.apply_customer_file_on_change(spark, sf_small, day, f"{root}/on_change")
+    travel.apply_customer_file_by_date(spark, sf_small, days[-1], f"{root}/by_date")
+    subset = f"{root}/subset"
+    snaps.filter(F.col("file_date").isin(days)).write.parquet(f"{subset}/traveler_snapshots.parquet")
+    by_date = spark.read.parquet(f"{root}/by_date").select(*travel.traveler_scd2_by_date(spark, subset).columns)
+    assert sorted(map(tuple, by_date.collect()), key=str) == \
+        sorted(map(tuple, travel.traveler_scd2_by_date(spark, subset).collect()), key=str)
+    cols = ["customer_id", "effective_date", "customer_name", "email", "phone_number", "end_date", "is_current"]
+    daily = spark.read.parquet(f"{root}/on_change")
+    replay = travel.traveler_scd2_on_change(spark, subset)
+    assert sorted(map(tuple, daily.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, replay.select(*cols).collect()), key=str)
+    keys = daily.agg(F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key"),
+                     F.count(F.lit(1))).first()
+    assert keys[0] == 1 and keys[1] == keys[2] == keys[3]
