@@ -118,7 +118,8 @@ FROM s
 
 # --- daily load ---------------------------------------------------------------------------
 
-def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = None,
+                       days: list | None = None) -> DataFrame:
     """Gate each day's booking and customer files, join the passing days, and
     accumulate cost (amount - discount) and quantity per booking type and
     customer.
@@ -128,21 +129,27 @@ def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = N
     date (a rerun of a day replaces its partition, so it never counts twice);
     the fact table summed over the day partitions; and the customer
     dimension updated by date from the passing days' customer files.
+    ``days`` limits a run to those file dates (a daily run); the fact is
+    always summed over every day loaded so far.
     """
     root = warehouse or job_folder(spark, "booking_load")
     bookings = _bookings(spark, base)
     customers = _snapshots(spark, base)
+    if days is not None:
+        wanted = [F.lit(d).cast("date") for d in days]
+        bookings = bookings.filter(F.col("file_date").isin(wanted))
+        customers = customers.filter(F.col("file_date").isin(wanted))
     b_report = booking_checks(bookings)
     c_report = customer_checks(customers)
     report = b_report.withColumn("file", F.lit("bookings")).unionByName(c_report.withColumn("file", F.lit("customers")))
-    report.write.mode("overwrite").parquet(f"{root}/checks")
+    overwrite_partitions(report, f"{root}/checks", ["file_date"])
     report = spark.read.parquet(f"{root}/checks")
     days = passing_days(report.filter(F.col("file") == "bookings")).join(
         passing_days(report.filter(F.col("file") == "customers")), "file_date")
     loaded = bookings.join(days, "file_date", "left_semi")
     day_customers = customers.join(days, "file_date", "left_semi")
-    write_partitioned(loaded.withColumn("ingested_at", F.current_timestamp()), f"{root}/bookings_loaded",
-                      ["file_date"])
+    overwrite_partitions(loaded.withColumn("ingested_at", F.current_timestamp()), f"{root}/bookings_loaded",
+                         ["file_date"])
     joined = loaded.join(day_customers.select("file_date", "customer_id"), ["file_date", "customer_id"]) \
         .filter(F.col("quantity") > 0)
     day_sums = joined.groupBy("file_date", "booking_type", "customer_id").agg(
@@ -153,8 +160,9 @@ def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = N
         F.sum("total_amount_sum").cast("bigint").alias("total_amount_sum"),
         F.sum("total_quantity_sum").cast("bigint").alias("total_quantity_sum"))
     fact.write.mode("overwrite").parquet(f"{root}/fact")
-    scd2_by_date_replay(day_customers.select(*SNAPSHOT_COLUMNS), ["customer_id"]).write.mode("overwrite") \
-        .parquet(f"{root}/customer_dim")
+    overwrite_partitions(day_customers.select(*SNAPSHOT_COLUMNS), f"{root}/customer_files", ["file_date"])
+    scd2_by_date_replay(spark.read.parquet(f"{root}/customer_files").select(*SNAPSHOT_COLUMNS), ["customer_id"]) \
+        .write.mode("overwrite").parquet(f"{root}/customer_dim")
     return spark.read.parquet(f"{root}/fact")
 
 

@@ -189,3 +189,15 @@ def test_daily_dimension_runs_equal_the_replay(spark, sf_small):
     keys = daily.agg(F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key"),
                      F.count(F.lit(1))).first()
     assert keys[0] == 1 and keys[1] == keys[2] == keys[3]
+
+
+def test_booking_load_day_by_day_equals_all_days(spark, sf_small):
+    days = [r.file_date for r in spark.read.parquet(f"{sf_small}/travel_bookings.parquet")
+            .select("file_date").distinct().orderBy("file_date").limit(8).collect()]
+    root = tempfile.mkdtemp(prefix="day-by-day-")
+    for day in days:
+        travel.booking_daily_load(spark, sf_small, warehouse=root, days=[day])
+    travel.booking_daily_load(spark, sf_small, warehouse=root, days=[days[3]])
+    stepwise = sorted(map(tuple, spark.read.parquet(f"{root}/fact").collect()), key=str)
+    at_once = sorted(map(tuple, travel.booking_daily_load(spark, sf_small, days=days).collect()), key=str)
+    assert stepwise == at_once and stepwise
