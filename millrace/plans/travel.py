@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import consecutive_keys
-from millrace.operators.maintenance import (change_feed, scd2_by_date, scd2_by_date_replay, scd2_on_change,
-                                            scd2_on_change_replay, state_as_of)
+from millrace.operators.maintenance import (change_feed, merge_upsert, scd2_by_date, scd2_by_date_replay,
+                                            scd2_on_change, scd2_on_change_replay, state_as_of)
 from millrace.operators.quality import check_constraints, foreign_key_orphans, verify_by_group
 from millrace.operators.windows import ordered_neighbors, running_total
 from millrace.session import job_folder
@@ -142,12 +142,16 @@ def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = N
     b_report = booking_checks(bookings)
     c_report = customer_checks(customers)
     report = b_report.withColumn("file", F.lit("bookings")).unionByName(c_report.withColumn("file", F.lit("customers")))
-    overwrite_partitions(report, f"{root}/checks", ["file_date"])
-    report = spark.read.parquet(f"{root}/checks")
-    days = passing_days(report.filter(F.col("file") == "bookings")).join(
+    if days is None:
+        report.coalesce(1).write.mode("overwrite").parquet(f"{root}/checks")
+        report = spark.read.parquet(f"{root}/checks")
+    else:
+        report = replace_table(merge_upsert(read_if_exists(spark, f"{root}/checks"), report,
+                                            ["file", "file_date", "check"]).coalesce(1), f"{root}/checks")
+    passing = passing_days(report.filter(F.col("file") == "bookings")).join(
         passing_days(report.filter(F.col("file") == "customers")), "file_date")
-    loaded = bookings.join(days, "file_date", "left_semi")
-    day_customers = customers.join(days, "file_date", "left_semi")
+    loaded = bookings.join(passing, "file_date", "left_semi")
+    day_customers = customers.join(passing, "file_date", "left_semi")
     overwrite_partitions(loaded.withColumn("ingested_at", F.current_timestamp()), f"{root}/bookings_loaded",
                          ["file_date"])
     joined = loaded.join(day_customers.select("file_date", "customer_id"), ["file_date", "customer_id"]) \
@@ -160,9 +164,18 @@ def booking_daily_load(spark: SparkSession, base: str, warehouse: str | None = N
         F.sum("total_amount_sum").cast("bigint").alias("total_amount_sum"),
         F.sum("total_quantity_sum").cast("bigint").alias("total_quantity_sum"))
     fact.write.mode("overwrite").parquet(f"{root}/fact")
-    overwrite_partitions(day_customers.select(*SNAPSHOT_COLUMNS), f"{root}/customer_files", ["file_date"])
-    scd2_by_date_replay(spark.read.parquet(f"{root}/customer_files").select(*SNAPSHOT_COLUMNS), ["customer_id"]) \
-        .write.mode("overwrite").parquet(f"{root}/customer_dim")
+    dim_path = f"{root}/customer_dim"
+    if days is None:
+        scd2_by_date_replay(day_customers.select(*SNAPSHOT_COLUMNS), ["customer_id"]).write.mode("overwrite") \
+            .parquet(dim_path)
+    else:
+        # a daily run: the few passing days of the run are applied in date order
+        for row in day_customers.select("file_date").distinct().orderBy("file_date").collect():
+            stored = read_if_exists(spark, dim_path)
+            if stored is not None and not stored.filter(F.col("file_date") == F.lit(row.file_date)).isEmpty():
+                continue
+            today = day_customers.filter(F.col("file_date") == F.lit(row.file_date)).select(*SNAPSHOT_COLUMNS)
+            replace_table(scd2_by_date(stored, today, ["customer_id"]), dim_path)
     return spark.read.parquet(f"{root}/fact")
 
 

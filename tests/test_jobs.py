@@ -201,3 +201,15 @@ def test_booking_load_day_by_day_equals_all_days(spark, sf_small):
     stepwise = sorted(map(tuple, spark.read.parquet(f"{root}/fact").collect()), key=str)
     at_once = sorted(map(tuple, travel.booking_daily_load(spark, sf_small, days=days).collect()), key=str)
     assert stepwise == at_once and stepwise
+
+
+def test_booking_load_daily_dimension_matches_replay(spark, sf_small):
+    days = [r.file_date for r in spark.read.parquet(f"{sf_small}/travel_bookings.parquet")
+            .select("file_date").distinct().orderBy("file_date").limit(5).collect()]
+    daily, once = tempfile.mkdtemp(prefix="dim-daily-"), tempfile.mkdtemp(prefix="dim-once-")
+    for day in days + days[:1]:
+        travel.booking_daily_load(spark, sf_small, warehouse=daily, days=[day])
+    travel.booking_daily_load(spark, sf_small, warehouse=once, days=days)
+    a = sorted(map(tuple, spark.read.parquet(f"{daily}/customer_dim").collect()), key=str)
+    b = sorted(map(tuple, spark.read.parquet(f"{once}/customer_dim").collect()), key=str)
+    assert a == b
