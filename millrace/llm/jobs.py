@@ -1,12 +1,40 @@
-"""Corpus jobs over the tables of a data folder; each takes ``(spark, data_folder)``."""
+"""Corpus jobs over the tables of a data folder; each takes ``(spark, data_folder)``.
+
+Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.llm import quality
+from millrace.llm import byte_bpe, packing, quality, toxicity, urls
+from millrace.llm.columns import bound_batches
+from millrace.llm.token_counts import with_token_counts
 from millrace.sources.tables import read_table
 
+#: Which sites and languages to crawl.
+URL_RULES = [
+    urls.UrlRule("allow", "com"),
+    urls.UrlRule("block", "example.com", "/en/"),
+    urls.UrlRule("allow", "www.example.com", "/en/"),
+    urls.UrlRule("block", "net", "/es/"),
+    urls.UrlRule("block", "net", "/fr/"),
+]
+LONGEST_CONTEXT = 2048
+
+
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def read_texts(spark: SparkSession, base_dir: str, table: str = "documents") -> DataFrame:
+    """A table of long texts, with Arrow batches limited by bytes."""
+    bound_batches(spark)
+    return read_table(spark, base_dir, table)
+
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
@@ -14,3 +42,55 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality.judge_profiles(quality.profile_text(docs).drop("text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fixed fifth of the documents, never trained on."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """Trained on the labelled documents that are not held out."""
+    labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    return toxicity.train_toxicity(docs.join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and verdict of every document, and how many toxic passages it has."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, base_dir))
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host and path of every page, the rule that fits best, and whether the page may be used."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(read_texts(spark, base_dir).select("doc_id", "text"), ranks).select("doc_id", "ids")
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1024 tokens."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    pieces = packing.tokenize_pieces(docs, vocabulary("byte_bpe_50k.json"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    return with_token_counts(docs, vocabulary("word_bpe_49k.json")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > LONGEST_CONTEXT).alias("over_limit"))
