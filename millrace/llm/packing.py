@@ -24,7 +24,7 @@ from millrace.llm.token_counts import byte_letters
 #: The split pattern of byte-level vocabularies in the style of GPT-2.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "array<struct<start: long, length: int, tokens: binary>>"
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 250_000
 
 
 class ChunkTokenizer(dict):
@@ -87,7 +87,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "tokens")]
     cut = docs.select(*others, batch_function(make, PIECES)(F.col(text)).alias("_pieces"))
-    return cut.select(*others, F.posexplode("_pieces").alias("piece", "_piece")).select(
+    return cut.select(*others, F.posexplode_outer("_pieces").alias("piece", "_piece")).select(
         *others, "piece", "_piece.start", "_piece.length", "_piece.tokens")
 
 
