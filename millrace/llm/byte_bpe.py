@@ -21,7 +21,7 @@ from millrace.llm.pair_merging import MergeTable
 LETTER, NUMBER, OTHER, SPACE, BLANK = range(5)
 #: Unicode white space besides the space itself.
 BLANKS = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED_SLICES = 1_000_000
+CACHED_SLICES = 500_000
 
 
 def character_classes() -> np.ndarray:

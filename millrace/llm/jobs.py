@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, packing, quality, toxicity, urls
+from millrace.llm import byte_bpe, packing, quality, similarity_join, toxicity, urls
 from millrace.llm.columns import bound_batches
 from millrace.llm.token_counts import with_token_counts
 from millrace.sources.tables import read_table
@@ -94,3 +94,9 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_token_counts(docs, vocabulary("word_bpe_49k.json")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > LONGEST_CONTEXT).alias("over_limit"))
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    return similarity_join.similar_groups(docs, similarity_join.SimilarityJoin(words=3, percent=90))
