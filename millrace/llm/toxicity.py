@@ -162,11 +162,13 @@ def maximal_segments(hits: list[tuple[int, float]], word_cost: float) -> list[tu
 
 
 def _judge(text: str, model: ToxicityModel) -> tuple[float, list[dict]]:
+    """Score and toxic passages of a text; a word repeated in it counts once, where it first stands."""
     rules, stem = model.rules, model.rules.stem_length
     words, stems = model.words, model.stems
     found = WORD.findall(text)
-    hits = [(i, odds) for i, word in enumerate(map(str.lower, found))
-            if (odds := words.get(word) or (stems.get(word[:stem]) if len(word) > stem else None))]
+    odds = {word: score for word in set(map(str.lower, found))
+            if (score := words.get(word) or (stems.get(word[:stem]) if len(word) > stem else None))}
+    hits = [(i, odds.pop(word)) for i, word in enumerate(map(str.lower, found)) if word in odds] if odds else []
     if not hits:
         return 1 / (1 + math.exp(-model.prior) * (1 + len(found))), []
     noise = math.log(max(rules.search_share * len(found), 1.0))
