@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm import quality
+from millrace.llm import packing, quality, similarity_join, toxicity
+from millrace.llm.columns import bound_batches
+from millrace.llm.jobs import toxicity_model, vocabulary
 from millrace.llm.tables import write_and_read
 from millrace.sources.tables import read_table
 
@@ -18,7 +20,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     return quality.keep_good_documents(docs)
 
 
-STAGES = [("quality", good_quality)]
+def not_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that score as clean, by a model trained on the folder's labelled documents."""
+    bound_batches(spark)
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, base_dir))
+    return scored.where("score < 0.5").select(*docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group that shares four fifths of its five-word shingles."""
+    bound_batches(spark)
+    return similarity_join.keep_one_of_each_group(docs)
+
+
+def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Token ids of each piece of a document, and its place in a sequence of 1024 tokens."""
+    bound_batches(spark)
+    return packing.pack(packing.tokenize_pieces(docs.select("doc_id", "text"), vocabulary("byte_bpe_50k.json")))
+
+
+STAGES = [("quality", good_quality), ("toxicity", not_toxic), ("near_duplicates", one_of_each_group), ("packing", packed)]
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, packing, quality, similarity_join, toxicity, urls
+from millrace.llm import (byte_bpe, main_text, nearest_vectors, packing, quality, similarity_join, toxicity,
+                          training_order, urls)
 from millrace.llm.columns import bound_batches
+from millrace.llm.tables import new_folder
 from millrace.llm.token_counts import with_token_counts
 from millrace.sources.tables import read_table
 
@@ -100,3 +102,30 @@ def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = read_texts(spark, base_dir).select("doc_id", "text")
     return similarity_join.similar_groups(docs, similarity_join.SimilarityJoin(words=3, percent=90))
+
+
+def main_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_texts(spark, base_dir, "pages").select("page_id", "url", "html")
+    return main_text.main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    table = read_texts(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors.nearest_vectors(table, table.where(F.col("vec_id") % 100 == 0))
+
+
+def training_shards(spark: SparkSession, base_dir: str, path: str | None = None, capacity: int = 1024,
+                    per_shard: int = 512) -> DataFrame:
+    """Writes all documents as shuffled records of 1024 tokens; returns where each record lies.
+
+    The shards go to ``path``, by default a new folder below the shared one.
+    """
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    slotted = training_order.assign_slots(packing.tokenize_pieces(docs, vocabulary("byte_bpe_50k.json"), capacity), key=1)
+    record = 4 * capacity
+    training_order.write_shards(slotted, record, path or new_folder(spark, "training-shards"), records_per_shard=per_shard)
+    return slotted.select("doc_id", "piece", F.col("length").cast("long").alias("length"), "slot",
+                          F.floor(F.col("slot") / per_shard).cast("long").alias("shard"),
+                          (F.col("slot") % per_shard * record).cast("long").alias("byte_offset"))
