@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shared_root
+
 
 def consecutive_keys(df: DataFrame, order: Sequence[str], key_col: str, start_after: int | Column = 0,
                      partitions: int | None = None) -> DataFrame:
@@ -24,6 +26,7 @@ def consecutive_keys(df: DataFrame, order: Sequence[str], key_col: str, start_af
     the numbering to be deterministic.
     """
     order = list(order)
+    shared_root(df.sparkSession)  # checkpoints need a folder
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     # the slices are materialised once: numbering and per-slice counts must see the
     # same rows in the same slice even when the input comes from a nondeterministic shuffle

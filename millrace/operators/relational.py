@@ -9,10 +9,14 @@ forms that must keep ties or stay distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shared_root
+
 _COMPARE = {
     "<": lambda a, b: a < b,
     "<=": lambda a, b: a <= b,
@@ -99,6 +103,9 @@ def descendants(edges: DataFrame, node: str, parent: str, root, checkpoint: bool
     checkpointed once, so the reached set is a union of short lineages.
     """
     links = edges.select(F.col(node).alias("node"), F.col(parent).alias("parent")).distinct()
+    if checkpoint:
+        shared_root(edges.sparkSession)  # checkpoints need a folder
+        links = links.checkpoint()
     start = links.filter(F.col("node") == F.lit(root)).select(
         "node", F.lit(None).cast(links.schema["parent"].dataType).alias("parent"),
         F.lit(1).alias("level")).dropDuplicates(["node"])
@@ -171,9 +178,14 @@ def top_k_per_group(df: DataFrame, part: Sequence[str], order: Sequence[Column],
 
 
 def ties_for_max(df: DataFrame, part: Sequence[str], value: str) -> DataFrame:
-    """Rows whose ``value`` equals the maximum of their group (all ties kept)."""
-    w = Window.partitionBy(*_cols(part))
-    return df.withColumn("_m", F.max(value).over(w)).filter(F.col(value) == F.col("_m")).drop("_m")
+    """Rows whose ``value`` equals the maximum of their group (all ties kept).
+
+    The maxima are aggregated first and joined back, so no task gathers a group.
+    """
+    part = _cols(part)
+    most = df.groupBy(*part).agg(F.max(value).alias("_m"))
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in part] + [F.col(f"l.{value}") == F.col("r._m")]
+    return df.alias("l").join(most.alias("r"), reduce(and_, same), "left_semi")
 
 
 def top_dense_ranks(df: DataFrame, order: Column, k: int, rank_col: str = "rank") -> DataFrame:
@@ -194,6 +206,22 @@ def numbered_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
+def with_total_of_nothing(grouped: DataFrame, df: DataFrame, aggs: Sequence[Column], total_id: int,
+                          grouping_col: str = "_gid") -> DataFrame:
+    """Adds the grand total over no rows where a grouping-sets aggregate of empty input has none.
+
+    ``total_id`` is the grand total's grouping id.  The total of nothing is
+    computed without reading ``df``.
+    """
+    nothing = df.limit(0).agg(*aggs).withColumn(grouping_col, F.lit(total_id).cast("bigint"))
+    both = grouped.withColumn("_found", F.lit(True)).unionByName(
+        nothing.withColumn("_found", F.lit(False)), allowMissingColumns=True)
+    total = F.col(grouping_col) == total_id
+    found = F.max(F.when(total, F.col("_found"))).over(Window.partitionBy(F.when(total, 0).otherwise(F.xxhash64(
+        *[c for c, kind in grouped.dtypes if "map<" not in kind]))))
+    return both.withColumn("_any", found).filter(F.col("_found") | ~F.coalesce("_any", F.lit(True))).drop("_found", "_any")
+
+
 def rollup_levels(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                   level_col: str = "level") -> DataFrame:
     """Subtotals and a grand total over ``keys`` with an explicit level.
@@ -203,7 +231,7 @@ def rollup_levels(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
     group value, told apart from a subtotal.
     """
     keys = _cols(keys)
-    out = df.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid"))
+    out = with_total_of_nothing(df.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid")), df, aggs, 2 ** len(keys) - 1)
     n = len(keys)
     level = F.lit(n)
     for i in range(n):

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shared_root
+
 
 def running_total(df: DataFrame, part: Sequence[str], order: str, value: str, out: str) -> DataFrame:
     """Running sum in which rows tied on ``order`` share one value (the
@@ -70,6 +72,7 @@ def ordered_neighbors(df: DataFrame, part: str, order: Sequence[str], value: str
     keys = [part, *order, value]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # materialised once so the neighbour scan and the edge table see the same slices
+    shared_root(df.sparkSession)  # checkpoints need a folder
     ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid", part).orderBy(*order, value)
     local = (ranged.withColumn("_prev", F.lag(value).over(w))

@@ -168,11 +168,11 @@ SELECT patient_id, age, CASE WHEN age >= 60 THEN 'Y' ELSE 'N' END AS senior_citi
 
 
 def cancer_admissions(spark: SparkSession, base: str, clinical_table: str | None = None) -> DataFrame:
-    """Admissions whose description ends in 'cancer' in any case, appended to
-    the clinical table, which is returned."""
+    """Admissions whose description ends in 'cancer' in any case, written to
+    the clinical table, which is returned.  A rerun replaces it."""
     table = clinical_table or f"{job_folder(spark, 'clinical')}/cancer"
     a = _admissions(spark, base)
-    a.filter(ends_with_ignore_case("diagnosis_description", "cancer")).write.mode("append").parquet(table)
+    a.filter(ends_with_ignore_case("diagnosis_description", "cancer")).write.mode("overwrite").parquet(table)
     return spark.read.schema(a.schema).parquet(table)
 
 
@@ -189,7 +189,8 @@ def admission_quality_split(spark: SparkSession, base: str, warehouse: str | Non
     rules = [(c, F.col(c).isNotNull()) for c in ADMISSION_RULES]
     tagged = a.withColumn("failed_rules", failed_rules(rules)).withColumn(
         "is_valid", F.size("failed_rules") == 0)
-    tagged.write.mode("overwrite").partitionBy("is_valid").parquet(f"{root}/split")
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("is_valid").parquet(f"{root}/split"))
     split = spark.read.parquet(f"{root}/split")
     return split.select("patient_id", "file_date", F.col("is_valid").cast("boolean"), "failed_rules")
 

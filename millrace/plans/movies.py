@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import ratio_half_up
 from millrace.operators.relational import ties_for_max, top_dense_ranks
 from millrace.session import job_folder
+from millrace.sources.files import write_bucketed
 from millrace.sources.tables import read_table
 
 
@@ -286,9 +287,7 @@ def ratings_bucketed_join(spark: SparkSession, base: str, buckets: int | None =
     for name, cols in (("ratings", ["userId", "movieId", "rating", "timestamp"]),
                        ("movies", ["movieId", "title", "genres"])):
         table = f"bucketed_{name}_{tag}"
-        (read_table(spark, base, name).select(*cols).write.bucketBy(n, "movieId").sortBy("movieId")
-         .option("path", f"{folder}/{name}").mode("overwrite").saveAsTable(table))
-        tables[name] = spark.table(table)
+        tables[name] = write_bucketed(read_table(spark, base, name).select(*cols), table, f"{folder}/{name}", n, ["movieId"])
     ratings, movies = tables["ratings"], tables["movies"]
     return ratings.join(movies.hint("merge"), "movieId").select(
         "userId", "movieId", "rating", "timestamp", "title", "genres")

@@ -240,14 +240,14 @@ FROM merchants GROUP BY merchant_country
 
 def payment_changes_to_messages(spark: SparkSession, base: str, topic_path: str | None = None) -> DataFrame:
     """Each change row as a keyed JSON message (key: transaction, version and
-    change type joined by '|'), published to an output topic folder."""
+    change type joined by '|'), published to an output topic folder.  A rerun replaces them."""
     changes = _changes(spark, base)
     key = F.concat_ws("|", "transaction_id", F.col("_commit_version").cast("string"), "_change_type")
     value = F.to_json(F.struct(*changes.columns),
                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"})
     messages = changes.select(key.alias("key"), value.alias("value"))
     path = topic_path or f"{job_folder(spark, 'topic')}/payment_change_messages"
-    messages.write.mode("append").parquet(path)
+    messages.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -81,7 +81,7 @@ def rental_facts(valid: DataFrame, customers: DataFrame) -> DataFrame:
 
 def rental_fact_load(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Validate rentals (rejects to quarantine), merge the customer dimension
-    first, then append the rental fact and return it."""
+    first, then write the rental fact and return it.  A rerun replaces the fact."""
     from millrace.plans.travel import traveler_scd2_on_change
     root = warehouse or job_folder(spark, "rental_load")
     rentals = _rentals(spark, base)
@@ -90,7 +90,7 @@ def rental_fact_load(spark: SparkSession, base: str, warehouse: str | None = Non
     valid = tagged.filter(F.size("failed_rules") == 0).drop("failed_rules").dropDuplicates(["rental_id"])
     traveler_scd2_on_change(spark, base, warehouse=f"{root}/customer_dim")
     customers = read_table(spark, base, "traveler_snapshots").select("customer_id")
-    rental_facts(valid, customers).write.mode("append").parquet(f"{root}/fact")
+    rental_facts(valid, customers).write.mode("overwrite").parquet(f"{root}/fact")
     return spark.read.parquet(f"{root}/fact")
 
 

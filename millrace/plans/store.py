@@ -186,15 +186,15 @@ GROUP BY c.c_custkey, c.c_name, p.p_brand
 def country_top_genre(spark: SparkSession, base: str) -> DataFrame:
     """Most purchased genre (line count) per country, ties kept.
 
-    Lines are counted per (order, part type) first, so the country join
-    carries one row per distinct pair instead of every line.
+    Lines meet their order and its country first, so ``lineitem`` is shuffled
+    by order once; only counts per country and part are shuffled after that.
     """
     part = _t(spark, base, "part", "p_partkey", "p_type")
     lines = _t(spark, base, "lineitem", "l_orderkey", "l_partkey")
-    typed = (lines.join(part, lines.l_partkey == part.p_partkey)
-             .groupBy("l_orderkey", "p_type").agg(F.count(F.lit(1)).alias("n")))
     located = _invoices_with_country(spark, base, "o_orderkey")
-    counts = (typed.join(located, typed.l_orderkey == located.o_orderkey)
+    counts = (lines.join(located, lines.l_orderkey == located.o_orderkey)
+              .groupBy("country", "l_partkey").agg(F.count(F.lit(1)).alias("n"))
+              .join(part, F.col("l_partkey") == part.p_partkey)
               .groupBy("country", "p_type").agg(F.sum("n").alias("purchases")))
     return ties_for_max(counts, ["country"], "purchases").select("country", "p_type", "purchases")
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import ratio_half_up
 from millrace.functions.times import utc_date
-from millrace.operators.relational import latest_by_key
+from millrace.operators.relational import latest_by_key, with_total_of_nothing
 from millrace.session import job_folder
 from millrace.sources.tables import read_table
 
@@ -84,11 +85,10 @@ def ticket_kpis(spark: SparkSession, base: str, start: str = KPI_START, end: str
     aggregate."""
     live = live_bookings(read_table(spark, base, "ticket_changes"))
     ranged = live.filter(utc_date("booking_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    sets = ranged.groupingSets([[], ["status"], ["movie_id"]], "status", "movie_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.sum("ticket_count").cast("bigint").alias("tickets"),
-        F.sum(_revenue()).cast(MONEY).alias("revenue"),
-        F.grouping_id().alias("_gid"))
+    figures = [F.count(F.lit(1)).alias("bookings"), F.sum("ticket_count").cast("bigint").alias("tickets"),
+               F.sum(_revenue()).cast(MONEY).alias("revenue")]
+    sets = with_total_of_nothing(ranged.groupingSets([[], ["status"], ["movie_id"]], "status", "movie_id").agg(
+        *figures, F.grouping_id().alias("_gid")), ranged, figures, 3)
     dimension = F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "status").otherwise("movie")
     value = F.when(F.col("_gid") == 1, F.col("status")).when(F.col("_gid") == 2, F.col("movie_id"))
     return sets.select(dimension.alias("dimension"), value.alias("value"), "bookings", "tickets", "revenue")
@@ -116,7 +116,7 @@ def ticket_revenue_by_movie(spark: SparkSession, base: str) -> DataFrame:
     live = live_bookings(read_table(spark, base, "ticket_changes")).filter(F.col("status") == "COMPLETED")
     out = live.groupBy("movie_id").agg(
         F.sum("ticket_count").cast("bigint").alias("tickets"),
-        F.round(F.avg("ticket_price"), 2).cast("decimal(10,2)").alias("mean_price"),
+        ratio_half_up(F.sum("ticket_price"), F.count("ticket_price"), 2, scale=2).cast("decimal(10,2)").alias("mean_price"),
         F.sum(_revenue()).cast(MONEY).alias("revenue"),
         F.count_if(_revenue() > 50).alias("high_value_bookings"))
     tier = F.when(F.col("revenue") > 100, "High").when(F.col("revenue") > 50, "Medium").otherwise("Low")

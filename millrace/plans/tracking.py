@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.relational import dedupe_by_key
 from millrace.session import job_folder
-from millrace.sources.files import (incremental_extract, ingest_new_partitions, load_history, overwrite_partitions,
+from millrace.sources.files import (incremental_extract, ingest_new_partitions, load_history, overwrite_partitions, read_if_exists,
                                    write_partitioned)
 from millrace.sources.tables import read_table
 
@@ -118,9 +118,17 @@ def backfill_partitions(source: DataFrame, path: str, date_col: str, start: str,
                         transform) -> None:
     """Recompute the dated partitions of ``[start, end]`` from one scan of the
     source and overwrite exactly those partitions; running it again gives
-    the same partitions.  Dates with no output rows keep no partition."""
+    the same partitions.  A date whose file no longer gives any row keeps an
+    empty partition."""
     ranged = source.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    overwrite_partitions(transform(ranged), path, [date_col])
+    fresh = transform(ranged)
+    overwrite_partitions(fresh, path, [date_col])
+    stored = read_if_exists(source.sparkSession, path)
+    if stored is not None:
+        dates = stored.select(F.col(date_col).cast("date")).distinct().filter(
+            F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        for row in dates.join(fresh.select(date_col).distinct(), date_col, "left_anti").collect():  # days of the range
+            fresh.limit(0).drop(date_col).write.mode("overwrite").parquet(f"{path}/{date_col}={row[0]}")
 
 
 def tracking_backfill(spark: SparkSession, base: str, output: str | None = None, start: str = BACKFILL_START,

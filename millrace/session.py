@@ -8,7 +8,6 @@ intermediate or output tables write them below the folder the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,23 +51,16 @@ def shared_root(spark: SparkSession) -> str:
     cluster session without it is an error, since executors cannot share a
     machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="millrace-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -103,21 +103,23 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def cluster_for_write(df: DataFrame, cols: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Range-partition rows by the output partition columns.
+    """Range-partition rows by the output partition columns, then by a hash of the others.
 
     Each write task then covers a contiguous run of output partitions and
-    writes one file per partition it holds, while a partition value with an
-    outsized share of rows is cut over several tasks by the range sampling.
+    writes one file per partition it holds, while the hash lets the ranges cut
+    a partition value with an outsized share of rows over several tasks.
     The explicit task count keeps adaptive execution from folding a write of
     many small partitions into a single task.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols)
+    others = [c for c, kind in df.dtypes if c not in cols and "map<" not in kind]
+    return df.repartitionByRange(n, *cols, *([F.xxhash64(*others)] if others else []))
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Partitioned Parquet, clustered by the partition columns first."""
-    cluster_for_write(df, cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    """Partitioned Parquet, clustered by the partition columns first; an overwrite replaces the whole table."""
+    (cluster_for_write(df, cols).write.mode(mode).option("partitionOverwriteMode", "static")
+     .partitionBy(*cols).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
@@ -130,7 +132,7 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Seq
                    sort: Sequence[str] | None = None) -> DataFrame:
     """A table hash-bucketed by ``keys`` and sorted within buckets, stored at
     ``path``.  Two tables bucketed alike on the join key join without a shuffle."""
-    writer = df.write.bucketBy(buckets, *keys)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)  # one file per bucket
     writer = writer.sortBy(*(sort or keys))
     writer.option("path", path).mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)

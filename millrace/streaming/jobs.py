@@ -24,8 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def run_to_sink(stream: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                partition_by: Sequence[str] = (), processing_time: str | None = None,
-                timeout_s: float = 600) -> None:
+                partition_by: Sequence[str] = (), processing_time: str | None = None):
     """Write a stream to a Parquet folder.  Without ``processing_time`` the
     query processes everything available and stops (a catch-up run); with
     it, the query keeps running on that trigger until stopped."""
@@ -37,26 +36,15 @@ def run_to_sink(stream: DataFrame, path: str, checkpoint: str, mode: str = "appe
     query = writer.start()
     if processing_time:
         return query
-    _finish(query, timeout_s)
+    query.awaitTermination()
 
 
 def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                      mode: str = "append", timeout_s: float = 600) -> None:
+                      mode: str = "append") -> None:
     """Catch-up run of a stream whose micro-batches are handled by ``fn``."""
     query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
              .outputMode(mode).trigger(availableNow=True).start())
-    _finish(query, timeout_s)
-
-
-def _finish(query, timeout_s: float) -> None:
-    try:
-        if not query.awaitTermination(timeout_s):
-            raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
-    finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
 
 
 # --- keyed reductions across micro-batches ---------------------------------------
@@ -68,8 +56,7 @@ def _local_path(path: str) -> str | None:
 def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], root: str,
                                  combine: Callable[[DataFrame], DataFrame] | None = None,
                                  finish: Callable[[DataFrame], DataFrame] | None = None,
-                                 side: Callable[[DataFrame, int], None] | None = None,
-                                 timeout_s: float = 600) -> DataFrame:
+                                 side: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Maintain a keyed table from a stream with an associative reduction.
 
     ``partial`` reduces a micro-batch's rows to at most one row per key;
@@ -119,11 +106,11 @@ def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame
             # versions older than the previous one, written by this run, are no longer read
             shutil.rmtree(f"{local}/version={written[-3]}", ignore_errors=True)
 
-    run_foreach_batch(stream, merge, f"{root}/checkpoint", timeout_s=timeout_s)
+    run_foreach_batch(stream, merge, f"{root}/checkpoint")
     return stream.sparkSession.read.parquet(table)
 
 
-def complete_aggregate_table(aggregated: DataFrame, root: str, timeout_s: float = 600) -> DataFrame:
+def complete_aggregate_table(aggregated: DataFrame, root: str) -> DataFrame:
     """Run a streaming aggregate in complete mode; after each micro-batch the
     full result replaces the table ``root/table``.  The running state lives
     in the checkpoint, so a restart keeps the totals."""
@@ -132,7 +119,7 @@ def complete_aggregate_table(aggregated: DataFrame, root: str, timeout_s: float
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    run_foreach_batch(aggregated, replace, f"{root}/checkpoint", mode="complete", timeout_s=timeout_s)
+    run_foreach_batch(aggregated, replace, f"{root}/checkpoint", mode="complete")
     return aggregated.sparkSession.read.parquet(table)
 
 
@@ -268,63 +255,36 @@ def match_in_order(events: DataFrame, hold_us: int) -> tuple[DataFrame, DataFram
     return matches, still_open
 
 
-def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int = 15 * 60 * 1_000_000,
-                                   lateness_us: int = 3600 * 1_000_000, timeout_s: float = 600) -> DataFrame:
-    """Stateful order/payment matching of a stream, one micro-batch at a time.
+def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int = 15 * 60 * 1_000_000) -> DataFrame:
+    """Order/payment matching of a stream whose result does not depend on its micro-batches.
 
-    Open orders are carried between micro-batches in ``root/state`` (one
-    partition per batch id, with a marker row so an empty state is still a
-    committed state); each micro-batch's matches go to its own partition of
-    ``root/documents``.  A replayed micro-batch reads the state of the batch
-    before it and rewrites its own partitions, so restarts neither lose nor
-    repeat matches.  Open orders whose hold ended more than ``lateness_us``
-    before the newest event are dropped from the state.
+    Events may arrive in any order, and a late one can change earlier matches.
+    So all events are kept in ``root/events``, and each micro-batch replays the
+    whole history of the order ids that it touches.  Their new matches are
+    appended to ``root/documents`` under the batch id, with one unmatched row
+    for an id that has none; the newest set of each order id counts.  A
+    micro-batch replayed after a failure rewrites its own partitions.
     """
-    state_path = f"{root}/state"
-    docs_path = f"{root}/documents"
-    cols = MATCH_EVENT_COLUMNS
-    written: list[int] = []
+    events_path, documents_path = f"{root}/events", f"{root}/documents"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select(*cols).withColumn("_seq", F.lit(1))
-        carried = None
-        try:
-            states = spark.read.parquet(state_path)
-            prev = states.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if prev is not None:
-                carried = states.filter((F.col("batch_id") == prev) & F.col("order_id").isNotNull())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        if carried is not None:
-            as_events = carried.select(
-                "order_id", F.lit(False).alias("is_payment"), "event_us",
-                F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
-                "order_date", "created_at", "customer_id", "order_amount",
-                F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("payment_date"),
-                F.lit(None).cast("int").alias("payment_amount"), F.lit(0).alias("_seq"))
-            new = as_events.unionByName(new)
-        new.persist()
-        matches, still_open = match_in_order(new, hold_us)
-        horizon = new.agg(F.max("event_us")).first()[0]
-        if horizon is not None:
-            still_open = still_open.filter(F.col("event_us") + F.lit(hold_us) >= F.lit(horizon - lateness_us))
-        marker = spark.createDataFrame([(None,)], "order_id string").select(
-            "order_id", *[F.lit(None).cast(t).alias(c) for c, t in
-                          zip(HELD_FIELDS, ["string", "string", "string", "int", "bigint"])])
-        for df, path in ((matches, docs_path), (still_open.unionByName(marker), state_path)):
+
+        def write(df: DataFrame, path: str) -> None:
             (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-        new.unpersist()
-        written.append(batch_id)
-        local = _local_path(state_path)
-        if local and len(written) > 2:
-            # state versions older than the previous one, written by this run, are no longer read
-            shutil.rmtree(f"{local}/batch_id={written[-3]}", ignore_errors=True)
 
-    run_foreach_batch(events, step, f"{root}/checkpoint", timeout_s=timeout_s)
-    return events.sparkSession.read.schema(MATCH_OUTPUT).parquet(docs_path).select(*MATCH_OUTPUT.names)
+        write(batch.select(*MATCH_EVENT_COLUMNS), events_path)
+        known = spark.read.parquet(events_path).filter(F.col("batch_id") <= batch_id)
+        touched = known.filter(F.col("batch_id") == batch_id).select("order_id").distinct()
+        history = known.drop("batch_id").join(touched, "order_id", "left_semi").withColumn("_seq", F.lit(1))
+        matches, _ = match_in_order(history, hold_us)
+        write(touched.join(matches.withColumn("matched", F.lit(True)), "order_id", "left"), documents_path)
+
+    run_foreach_batch(events, step, f"{root}/checkpoint")
+    stored = events.sparkSession.read.parquet(documents_path)
+    newest = stored.withColumn("_newest", F.max("batch_id").over(Window.partitionBy("order_id")))
+    return newest.filter((F.col("batch_id") == F.col("_newest")) & F.col("matched")).select(*MATCH_OUTPUT.names)
 
 
 def stream_dedupe(stream: DataFrame, keys: Sequence[str], event_time: str | None = None,

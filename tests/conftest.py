@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,13 +11,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="millrace-test-")
     session = build_session("local[4]", shuffle_partitions=8, app_name="millrace-tests",
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 

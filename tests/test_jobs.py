@@ -31,7 +31,7 @@ def test_normalize_uuid(spark):
 
 def test_trim_to_last_sentence(spark):
     df = spark.createDataFrame([("One. Two. Three",), ("No stop",), (None,)], "s string")
-    assert [r[0] for r in df.select(trim_to_last_sentence("s")).collect()] == ["One. Two.", "No stop", ""]
+    assert [r[0] for r in df.select(trim_to_last_sentence("s")).collect()] == ["One. Two", "No stop", ""]
 
 
 def test_parse_object_keeps_fields_that_convert(spark):

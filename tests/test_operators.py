@@ -45,9 +45,22 @@ def test_descendants_stops_on_cycles(spark):
 
 
 def test_classify_nodes(spark):
-    tree = spark.createDataFrame([(8, None), (5, 8), (9, 8), (1, 5), (2, 5), (3, 9), (4, 9)], "node int, parent int")
+    # 30 hangs below 77, which is no node itself; 40 stands alone
+    links = [(10, None), (20, 10), (21, 20), (30, 77), (31, 30), (32, 31), (40, None)]
+    tree = spark.createDataFrame(links, "node int, parent int")
     got = dict(rows(rel.classify_nodes(tree, "node", "parent")))
-    assert got == {8: "ROOT", 5: "INNER", 9: "INNER", 1: "LEAF", 2: "LEAF", 3: "LEAF", 4: "LEAF"}
+    assert got == {10: "ROOT", 20: "INNER", 21: "LEAF", 30: "ROOT", 31: "INNER", 32: "LEAF", 40: "LEAF"}
+
+
+def test_rollup_of_nothing_has_a_grand_total(spark):
+    df = spark.createDataFrame([], "c string, v double")
+    out = rows(rel.rollup_levels(df, ["c"], [F.count("*").alias("n"), F.sum("v").alias("s")]))
+    assert out == [(None, 0, None, 0)]
+
+
+def test_ties_for_max_keeps_ties_and_null_groups(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), (None, 5), (None, 4), ("b", None)], "g string, v int")
+    assert sorted(rows(rel.ties_for_max(df, ["g"], "v")), key=str) == [("a", 2), ("a", 2), (None, 5)]
 
 
 def test_rollup_levels_tell_null_groups_from_subtotals(spark):

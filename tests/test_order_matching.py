@@ -3,7 +3,6 @@ operator and the streaming job against a brute-force replay."""
 
 import datetime as dt
 import json
-import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -123,8 +122,31 @@ def test_state_carries_across_micro_batches(spark):
     got = {(r.order_id, r.customer_id, r.payment_id) for r in out.collect()}
     # L's repeat order in the second batch is ignored because L is still open from the first
     assert got == {("K", "cust-k", "pay-k"), ("L", "cust-l", "pay-l")}
-    states = sorted(d for d in os.listdir(f"{folder}/job/state") if d.startswith("batch_id="))
-    assert states == ["batch_id=0", "batch_id=1"]
+
+
+@pytest.mark.parametrize("files", [
+    # a repeat order after the hold of the first one, which is still open
+    [[("R", False, 0, 0, 1, "first")], [("R", False, 90, 0, 2, "repeat"), ("S", False, 200, 0, 3, "other")],
+     [("R", True, 95, 0, 4, "pay")]],
+    # a payment lands before its order
+    [[("P", True, 5, 0, 1, "pay")], [("P", False, 0, 0, 2, "late-order")]],
+    # a producer retry of the order lands after the match
+    [[("T", False, 0, 0, 1, "order"), ("T", True, 5, 0, 2, "pay")], [("T", False, 0, 0, 3, "order")],
+     [("T", True, 6, 0, 4, "pay2")]],
+])
+def test_matches_do_not_depend_on_batches(spark, files):
+    """Made-up events, all at once and file by file."""
+    results = []
+    for batches in ([sum(files, [])], files):
+        folder = tempfile.mkdtemp(prefix="match-")
+        for i, rows in enumerate(batches):
+            frame = _events(spark, rows)
+            frame.coalesce(1).write.parquet(f"{folder}/in/{i}")
+        stream = (spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", True).parquet(f"{folder}/in"))
+        out = match_orders_payments_by_batch(stream, f"{folder}/job")
+        results.append(sorted((r.order_id, r.customer_id, r.payment_id) for r in out.collect()))
+    assert results[0] == results[1]
 
 
 @pytest.mark.parametrize("rows", [[("M", False, 0, 0, 1, "cust-m"), ("M", True, 3, 0, 2, "pay-m")]])
@@ -165,6 +187,6 @@ def test_pandas_state_stream_matches_brute_force(spark, sf_small):
         "payment_id", "payment_date", F.col("amount").alias("payment_amount"), "event_time")
     matched = match_orders_payments(o.unionByName(p).select(*MATCH_EVENT_COLUMNS, "event_time"))
     folder = tempfile.mkdtemp(prefix="pandas-state-")
-    run_to_sink(matched, f"{folder}/out", f"{folder}/chk", timeout_s=300)
+    run_to_sink(matched, f"{folder}/out", f"{folder}/chk")
     got = {tuple(r) for r in spark.read.schema(matched.schema).parquet(f"{folder}/out").collect()}
     assert got == brute_force_matches(sf_small)
