@@ -24,16 +24,22 @@ def bound_batches(spark: SparkSession, size: str = "4m") -> None:
 def batch_function(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: DataType | str) -> Callable[..., Column]:
     """A column function from ``make``, which builds a task's own array function once per task."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _USED.clear()
-        convert = make()
-        for kind in _STATES.keys() - _USED:
-            del _STATES[kind]
+        convert = prepared(make)
         for batch in batches:
             yield convert(batch)
 
     return arrow_udf(run, returns)
 
 
+def prepared(make: Callable[[], Callable]) -> Callable:
+    """``make()``, after which the worker has dropped every state that it did not ask for."""
+    _USED.clear()
+    convert = make()
+    for kind in _STATES.keys() - _USED:
+        del _STATES[kind]
+    return convert
+
+
 def worker_state(kind: type, shared: Broadcast):
     """``kind(shared.value)``, built once per worker process and kept for its later tasks.
 
