@@ -16,7 +16,7 @@ hot customer over many tasks (``millrace.operators.windows``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import consecutive_keys
@@ -453,3 +453,69 @@ def apply_customer_file_on_change(spark: SparkSession, base: str, day, dimension
             consecutive_keys(fresh, ["customer_id", "effective_date"], "customer_key", start_after=top))
     replace_table(keyed, dimension)
     return True
+
+
+def customer_booking_moving_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Sum and mean over each booking and its neighbours, and the customer's mean, least and greatest amount so far.
+
+    A hot customer is cut over many tasks for the neighbours, and summed per
+    day before the running figures.
+    """
+    rows = _bookings(spark, base).filter("booking_date IS NOT NULL").distinct().select(
+        "booking_id", "customer_id", "booking_date", "amount")
+    near = ordered_neighbors(rows, "customer_id", ["booking_date", "booking_id"], "amount")
+    frame = F.array_compact(F.array("_prev", "amount", "_next"))
+    total = F.aggregate(frame, F.lit(0).cast("bigint"), lambda a, x: a + x)
+    days = rows.groupBy("customer_id", "booking_date").agg(
+        F.sum("amount").alias("s"), F.count("amount").alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"))
+    so_far = Window.partitionBy("customer_id").orderBy("booking_date").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.select(
+        F.col("customer_id").alias("_customer"), F.col("booking_date").alias("_day"),
+        F.try_divide(F.sum("s").over(so_far), F.sum("n").over(so_far)).alias("running_avg"),
+        F.min("low").over(so_far).alias("running_min"), F.max("high").over(so_far).alias("running_max"))
+    same_day = F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("booking_date") == F.col("_day"))
+    return near.join(running, same_day).select(
+        "booking_id", "customer_id", "booking_date", "amount",
+        F.when(F.size(frame) > 0, total).alias("moving_sum"),
+        F.when(F.size(frame) > 0, total / F.size(frame)).alias("moving_avg"), "running_avg", "running_min", "running_max")
+
+
+CUSTOMER_BOOKING_MOVING_STATS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM travel_bookings WHERE booking_date IS NOT NULL)
+SELECT booking_id, customer_id, booking_date, amount,
+       CAST(SUM(amount) OVER near AS BIGINT) AS moving_sum, AVG(amount) OVER near AS moving_avg,
+       AVG(amount) OVER so_far AS running_avg, MIN(amount) OVER so_far AS running_min, MAX(amount) OVER so_far AS running_max
+FROM r
+WINDOW near AS (PARTITION BY customer_id ORDER BY booking_date, booking_id, amount NULLS FIRST
+                ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING),
+       so_far AS (PARTITION BY customer_id ORDER BY booking_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def flight_search_features(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Flight searches with their weekend flag, lead-time class and completions per passenger, written to a table."""
+    path = table or f"{job_folder(spark, 'flight_searches')}/features"
+    searches = _bookings(spark, base).filter("lower(trim(booking_type)) = 'flight'").select(
+        "booking_id", "flight_number", F.date_format("file_date", "E").alias("flight_day"),
+        F.date_diff("file_date", "booking_date").alias("purchase_lead"), F.col("quantity").alias("num_passengers"),
+        F.coalesce(F.col("booking_status") == "Completed", F.lit(False)).cast("int").alias("booking_complete"))
+    lead = F.when(F.col("purchase_lead") < 7, "Last-Minute").when(F.col("purchase_lead") < 30, "Short-Term").otherwise(
+        "Long-Term")
+    searches.withColumns({
+        "is_weekend": F.col("flight_day").isin("Sat", "Sun").cast("int"), "lead_time_category": lead,
+        "booking_success_rate": F.try_divide("booking_complete", "num_passengers"),
+    }).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+FLIGHT_SEARCH_FEATURES_SQL = """
+WITH s AS (SELECT booking_id, flight_number, strftime(file_date, '%a') AS flight_day,
+                  CAST(file_date - booking_date AS INTEGER) AS purchase_lead, quantity AS num_passengers,
+                  CAST(coalesce(booking_status = 'Completed', false) AS INTEGER) AS booking_complete
+           FROM travel_bookings WHERE lower(trim(booking_type)) = 'flight')
+SELECT *, CAST(flight_day IN ('Sat', 'Sun') AS INTEGER) AS is_weekend,
+       CASE WHEN purchase_lead < 7 THEN 'Last-Minute' WHEN purchase_lead < 30 THEN 'Short-Term' ELSE 'Long-Term' END
+           AS lead_time_category,
+       CAST(booking_complete AS DOUBLE) / nullif(num_passengers, 0) AS booking_success_rate
+FROM s
+"""
