@@ -267,16 +267,13 @@ def array_membership_join(left: DataFrame, right: DataFrame, value_col: str, arr
     return left.join(exploded, left[value_col] == exploded["_elem"], how).drop("_elem")
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Join with the small side broadcast only when it is proven small.
+def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join with a side that is broadcast while it is small.
 
-    The small side's row count is checked first (one cheap job); above
-    ``max_rows`` the join falls back to Spark's own choice (a shuffled
-    sort-merge join), so a side that grows with the data never overwhelms
-    executor memory.
+    There is no hint: Spark compares the side's size in bytes with
+    ``spark.sql.autoBroadcastJoinThreshold``, also while the query runs, and
+    shuffles both sides beyond it.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 

@@ -145,12 +145,21 @@ def test_udf_forms(spark):
 
 
 def test_broadcast_join_checks_size(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    plan_small = rel.broadcast_join(big, small, "k")
-    assert plan_small.count() == 5
-    plan_large = rel.broadcast_join(big, small, "k", max_rows=2)
-    assert plan_large.count() == 5
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.createDataFrame([(i, str(i)) for i in range(5)], "k long, name string")
+
+    def plan() -> str:
+        joined = rel.broadcast_join(big, small, "k")
+        assert joined.count() == 500
+        return joined._jdf.queryExecution().sparkPlan().toString()
+
+    assert "BroadcastHashJoin" in plan()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert "SortMergeJoin" in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_series_top_distinct_and_parents(spark):
