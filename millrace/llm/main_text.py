@@ -160,5 +160,8 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html", name: str
         after, "_rank", "left").select("_row", batch_function(_compare, "array<string>")(
             F.struct("page", "before", "after")).alias("_shared"))
     own = F.filter("_page.blocks", lambda b: ~b.loose | ~F.coalesce(F.array_contains("_shared", b.line), F.lit(False)))
-    return stored.join(shared, "_row", "left").select(
+    has_loose = F.exists("_page.blocks", lambda b: b.loose)
+    compared = stored.where(has_loose).join(shared, "_row", "left")
+    settled = stored.where(~has_loose).withColumn("_shared", F.lit(None).cast("array<string>"))  # needs no shuffle
+    return compared.unionByName(settled).select(
         *others, F.array_join(F.transform(own, lambda b: b.line), " ").alias(name))
