@@ -162,13 +162,23 @@ def maximal_segments(hits: list[tuple[int, float]], word_cost: float) -> list[tu
 
 
 def _judge(text: str, model: ToxicityModel) -> tuple[float, list[dict]]:
-    """Score and toxic passages of a text; a word repeated in it counts once, where it first stands."""
+    """Score and toxic passages of a text.
+
+    A repeated word scores at most what the words since its last occurrence
+    cost.  So a single word that keeps coming back adds nothing to a segment,
+    yet every passage scores at least its distinct words, whatever stands
+    before it.
+    """
     rules, stem = model.rules, model.rules.stem_length
     words, stems = model.words, model.stems
     found = WORD.findall(text)
     odds = {word: score for word in set(map(str.lower, found))
             if (score := words.get(word) or (stems.get(word[:stem]) if len(word) > stem else None))}
-    hits = [(i, odds.pop(word)) for i, word in enumerate(map(str.lower, found)) if word in odds] if odds else []
+    hits, last = [], {}
+    for i, word in enumerate(map(str.lower, found) if odds else ()):
+        if word in odds:
+            hits.append((i, min(odds[word], rules.word_cost * (i - last[word] - 1)) if word in last else odds[word]))
+            last[word] = i
     if not hits:
         return 1 / (1 + math.exp(-model.prior) * (1 + len(found))), []
     noise = math.log(max(rules.search_share * len(found), 1.0))

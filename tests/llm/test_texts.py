@@ -158,3 +158,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score < 0.5 and r.passages == [] for r in toxicity.score_toxicity(odd, model).collect())
     unknown = toxicity.train_toxicity(docs.where("toxic = 0"))
     assert toxicity.score_toxicity(odd, unknown).count() == 3
+
+
+def test_passages_of_words_that_stood_before(spark):
+    """Texts and insults are made up for the test."""
+    insults = ["blarghead", "snotface", "dunderclod", "wormbrain", "muckpuddle"]
+    model = toxicity.ToxicityModel(dict.fromkeys(insults, 4.0), {}, 1.0, -2.0, toxicity.ToxicityRules())
+    gap, dense = " plain" * 300 + " ", " ".join(insults)
+    texts = {"scattered": gap.join(["", *insults, ""]), "scattered, then dense": gap.join([*insults, dense]),
+             "twice": gap.join(["", dense, dense, ""]), "one word": (" plain" * 20 + " blarghead") * 100}
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    found = {r.name: r for r in toxicity.score_toxicity(docs, model).collect()}
+    passages = {name: [r.text[p.start:p.end] for p in r.passages] for name, r in found.items()}
+    assert passages == {"scattered": [], "scattered, then dense": [dense], "twice": [dense, dense], "one word": []}
+    assert {name for name, r in found.items() if r.score >= 0.5} == {"scattered, then dense", "twice"}
