@@ -4,7 +4,7 @@ What a page itself marks as furniture or as its article is taken at its word.
 Lines that are neither are judged by page differencing: pages are ordered by
 URL within their host, each is compared with the neighbour whose path is
 nearest, and the lines that a longest common subsequence finds in both belong
-to the site, not to the page.
+to the site, not to the page.  Copies of a page count as one page there.
 """
 
 from __future__ import annotations
@@ -147,21 +147,23 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html", name: str
     have no neighbour, so all their loose lines stay.
     """
     others = [c for c in pages.columns if c not in (html, name)]
-    parsed = pages.select(*others, F.monotonically_increasing_id().alias("_row"),
-                          batch_function(_parse, BLOCKS)(F.struct(url, html)).alias("_page"))
+    parsed = pages.select(*others, batch_function(_parse, BLOCKS)(F.struct(url, html)).alias("_page"))
     stored = write_and_read(parsed, "page-blocks")
     lines = F.transform(F.filter("_page.blocks", lambda b: b.loose), lambda b: b.line)
-    loose = stored.select("_row", "_page.host", "_page.path", lines.alias("lines")).where(F.size("lines") > 0)
-    ranked = write_and_read(consecutive_keys(loose, ["host", "path", "_row"], "_rank"), "loose-lines")
+    has_loose = F.exists("_page.blocks", lambda b: b.loose)
+    marked = stored.where(has_loose).withColumn("_copies", F.md5(F.concat_ws("\n", "_page.host", lines)))
+    # copies of a page would share all their lines, so one stands for them all
+    loose = marked.select("_copies", "_page.host", "_page.path", lines.alias("lines")).groupBy("_copies", "host").agg(
+        F.min("path").alias("path"), F.first("lines").alias("lines"))
+    ranked = write_and_read(consecutive_keys(loose, ["host", "path", "_copies"], "_rank"), "loose-lines")
     page = F.struct("host", "path", "lines")
     before = ranked.select((F.col("_rank") + 1).alias("_rank"), page.alias("before"))
     after = ranked.select((F.col("_rank") - 1).alias("_rank"), page.alias("after"))
-    shared = ranked.select("_row", "_rank", page.alias("page")).join(before, "_rank", "left").join(
-        after, "_rank", "left").select("_row", batch_function(_compare, "array<string>")(
+    shared = ranked.select("_copies", "_rank", page.alias("page")).join(before, "_rank", "left").join(
+        after, "_rank", "left").select("_copies", batch_function(_compare, "array<string>")(
             F.struct("page", "before", "after")).alias("_shared"))
     own = F.filter("_page.blocks", lambda b: ~b.loose | ~F.coalesce(F.array_contains("_shared", b.line), F.lit(False)))
-    has_loose = F.exists("_page.blocks", lambda b: b.loose)
-    compared = stored.where(has_loose).join(shared, "_row", "left")
+    compared = marked.join(shared, "_copies", "left").drop("_copies")
     settled = stored.where(~has_loose).withColumn("_shared", F.lit(None).cast("array<string>"))  # needs no shuffle
     return compared.unionByName(settled).select(
         *others, F.array_join(F.transform(own, lambda b: b.line), " ").alias(name))
