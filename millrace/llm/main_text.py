@@ -9,7 +9,6 @@ to the site, not to the page.  Copies of a page count as one page there.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,17 +23,18 @@ from millrace.operators.keys import consecutive_keys
 #: Elements that never hold main text.
 FURNITURE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "nav", "noscript", "script", "select",
              "style", "svg", "template", "textarea"}
-#: Words in a class, id or role that mark furniture.
+#: Classes, ids and roles that mark furniture.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
                    "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor",
                    "sponsored", "subscribe", "widget"}
 ARTICLE = {"article", "main"}
+#: Elements that hold main text whatever their class, id or role.
+NEVER_FURNITURE = ARTICLE | {"body", "html"}
 #: Elements inside a line; all others begin a new one.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-NAME = re.compile(r"[a-z]+")
 BLOCKS = "host string, path string, blocks array<struct<line: string, loose: boolean>>"
 
 
@@ -59,8 +59,9 @@ class _Blocks(HTMLParser):
             return
         _, hidden, article = self.open[-1] if self.open else ("", False, False)
         names = {name for key, value in attrs if key in ("class", "id", "role") and value
-                 for name in NAME.findall(value.lower())}
-        hidden = hidden or tag in FURNITURE or bool(names & FURNITURE_NAMES) or (tag == "header" and not article)
+                 for name in value.lower().split()}
+        named = tag not in NEVER_FURNITURE and bool(names & FURNITURE_NAMES)
+        hidden = hidden or tag in FURNITURE or named or (tag == "header" and not article)
         if hidden and self.line:
             self._end_line()
         self.open.append((tag, hidden, article or tag in ARTICLE))
