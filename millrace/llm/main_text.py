@@ -22,7 +22,7 @@ from millrace.operators.keys import consecutive_keys
 
 #: Elements that never hold main text.
 FURNITURE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "nav", "noscript", "script", "select",
-             "style", "svg", "template", "textarea"}
+             "style", "svg", "template", "textarea", "title"}
 #: Classes, ids and roles that mark furniture.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
@@ -35,6 +35,20 @@ NEVER_FURNITURE = ARTICLE | {"body", "html"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that a head can hold; any other one ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+                  "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+                  "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+#: Elements that keep what is open around them open.
+ENCLOSING = {"button", "caption", "object", "table", "td", "template", "th"}
+#: Items end the one before them, unless another element of a list or a section is open in between.
+ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+AROUND_ITEMS = (ENDS_PARAGRAPH | ENCLOSING) - {"address", "div", "p"}
+#: Parts of a table end all that is open inside the nearest of these.
+TABLE_PARTS = dict.fromkeys(("caption", "colgroup", "tbody", "tfoot", "thead"), {"table"}) | {
+    "tr": {"table", "tbody", "tfoot", "thead"}} | dict.fromkeys(("td", "th"), {"table", "tbody", "tfoot", "thead", "tr"})
 BLOCKS = "host string, path string, blocks array<struct<line: string, loose: boolean>>"
 
 
@@ -52,9 +66,30 @@ class _Blocks(HTMLParser):
             self.blocks.append((line, not (self.open and self.open[-1][2])))
         self.line = []
 
+    def _innermost(self, tags: set[str]) -> int | None:
+        return next((i for i in reversed(range(len(self.open))) if self.open[i][0] in tags), None)
+
+    def _end_before(self, tag: str) -> None:
+        """Closes the elements whose end tag may be left out before ``tag``."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
+        if tag in ITEMS:
+            at = self._innermost(AROUND_ITEMS)
+            if at is not None and self.open[at][0] in ITEMS[tag]:
+                del self.open[at:]
+        if tag in ENDS_PARAGRAPH:
+            at = self._innermost(ENCLOSING | {"p"})
+            if at is not None and self.open[at][0] == "p":
+                del self.open[at:]
+        if tag in TABLE_PARTS:
+            at = self._innermost(TABLE_PARTS[tag])
+            if at is not None:
+                del self.open[at + 1:]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_line()
+        self._end_before(tag)
         if tag in EMPTY:
             return
         _, hidden, article = self.open[-1] if self.open else ("", False, False)
@@ -69,11 +104,13 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_line()
-        at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
+        at = self._innermost({tag})
         if at is not None:
             del self.open[at:]
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not (self.open and self.open[-1][1]):
             self.line.append(data)
 
