@@ -187,7 +187,8 @@ def judge_profiles(profiled: DataFrame, rules: QualityRules = QualityRules(), la
 
     pairs = [(distance(F.col("class_counts"), in_classes, classes), distance(common, F.col("n_words"), words))
              for classes, words in references]
-    sums = [F.coalesce(one + other, F.lit(0.0)) for one, other in pairs]
+    # digits alone have no character classes, which is as far from prose as can be
+    sums = [F.coalesce(F.coalesce(one, F.lit(1.0)) + other, F.lit(0.0)) for one, other in pairs]
     nearest = F.array_min(F.array(*sums)) if sums else F.lit(0.0)
     judged = stored.withColumns({"base_failed": base_failed(rules), "distance": nearest})
     strange = (F.col("n_words") >= rules.min_words_for_distance) & (F.col("distance") > rules.max_distance)

@@ -63,6 +63,14 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert quality.keep_good_documents(docs.where("false")).count() == 0
 
 
+def test_digits_alone_are_not_prose(spark):
+    """The texts are made up for the test."""
+    prose = [" ".join(f"the w{i}x{k} of y{i}x{k} and" for k in range(20)) for i in range(30)]
+    rows = [(i, t, "en") for i, t in enumerate([*prose, " ".join(map(str, range(1000, 1080))), ""])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == set(range(30))
+
+
 def test_byte_encoding_equals_the_library(docs):
     path = vocabulary("byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
