@@ -95,12 +95,15 @@ def write_shards(slotted: DataFrame, record_bytes: int, path: str, tokens: str =
     """Writes ``shard``, ``first_slot``, ``n_records`` and ``records`` (all records of a shard, end to end) as Parquet.
 
     ``tokens`` is filled up with zero bytes to ``record_bytes``; null counts as
-    empty.  The record of a slot starts at byte ``(slot - first_slot) *
+    empty, and longer tokens are an error.  The record of a slot starts at byte ``(slot - first_slot) *
     record_bytes``.  Shards are split by ranges of slots, so that reading the
     files in order is reading in training order.
     """
     shard = F.floor(F.col("slot") / records_per_shard).cast("long")
-    padded = F.rpad(F.coalesce(F.col(tokens), F.lit(b"")), record_bytes, F.lit(b"\0"))
+    size = F.octet_length(tokens)
+    padded = F.when(size > record_bytes, F.raise_error(F.format_string(
+        f"tokens of %d bytes do not fit a record of {record_bytes}", size))).otherwise(
+        F.rpad(F.coalesce(F.col(tokens), F.lit(b"")), record_bytes, F.lit(b"\0")))
     rows = slotted.select(shard.alias("shard"), "slot", padded.alias("record")).repartitionByRange("shard")
     records = F.array_sort(F.collect_list(F.struct("slot", "record")))  # a shard has a fixed number of them
     shards = rows.groupBy("shard").agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_records"),
