@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_bpe, main_text, nearest_vectors, packing, quality, similarity_join, toxicity,
+from millrace.llm import (byte_bpe, chat_format, main_text, nearest_vectors, packing, quality, similarity_join, toxicity,
                           training_order, urls)
 from millrace.llm.columns import bound_batches
 from millrace.llm.tables import new_folder
@@ -129,3 +129,17 @@ def training_shards(spark: SparkSession, base_dir: str, path: str | None = None,
     return slotted.select("doc_id", "piece", F.col("length").cast("long").alias("length"), "slot",
                           F.floor(F.col("slot") / per_shard).cast("long").alias("shard"),
                           (F.col("slot") % per_shard * record).cast("long").alias("byte_offset"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Formats conversations for training, and returns digests of the turns and trained texts read back from the result."""
+    formatted = chat_format.format_conversations(turns)
+    trained = chat_format.read_trained_texts(F.col("formatted"), F.col("loss_runs"))
+    read = formatted.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
+                            F.array_join(trained, "").alias("trained"), F.length("formatted").alias("size"))
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
+                       F.col("size").cast("long").alias("formatted_chars"))
