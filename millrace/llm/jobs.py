@@ -6,12 +6,16 @@ Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_bpe, chat_format, main_text, nearest_vectors, packing, quality, similarity_join, toxicity,
-                          training_order, urls)
+from millrace.llm import (byte_bpe, chat_format, main_text, nearest_vectors, packing, prefix_tree, quality, similarity_join,
+                          toxicity, training_order, urls)
 from millrace.llm.columns import bound_batches
 from millrace.llm.tables import new_folder
 from millrace.llm.token_counts import with_token_counts
@@ -143,3 +147,32 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
                        F.length("trained").cast("long").alias("loss_chars"),
                        F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
                        F.col("size").cast("long").alias("formatted_chars"))
+
+
+def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the ids of each key, joined by commas; the rows of a key follow each other."""
+    def row(key: bytes, digest) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"key": pa.array([key], pa.binary()), "digest": [digest.hexdigest()]})
+
+    last, digest = None, None
+    for batch in batches:
+        texts = pc.binary_join(batch["ids"].cast(pa.list_(pa.string())), ",")
+        for key, text in zip(batch["key"].to_pylist(), texts.to_pylist()):
+            if key == last:
+                digest.update(f",{text}".encode())
+                continue
+            if last is not None:
+                yield row(last, digest)
+            last, digest = key, sha256(text.encode())
+    if last is not None:
+        yield row(last, digest)
+
+
+def conversation_tree(conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations (``conv_id``, ``turns``), and what storing it once would save."""
+    ordered = prefix_tree.sorted_conversations(conversations)
+    ends = prefix_tree.ending_conversations(ordered).repartition("key").sortWithinPartitions("key", "first_id")
+    digests = ends.mapInArrow(_list_digests, "key binary, digest string")
+    nodes = prefix_tree.prefix_nodes(ordered).join(digests, "key", "left")
+    return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
+                        "n_leaves", "saved_tokens", F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))

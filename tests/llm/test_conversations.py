@@ -4,10 +4,11 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import chat_format, jobs
+from millrace.llm import chat_format, jobs, prefix_tree
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 PARTS = ["<", "[", "\\", "<|im_end|>", "<|im_sep|>", "<|im_start|>", "</s>", "[INST]", "[/INST]", "s>", "INST]", "|im_end|>",
@@ -61,3 +62,60 @@ def test_chat_digests(spark):
 def test_control_strings_must_be_separable():
     with pytest.raises(ValueError):
         chat_format.ChatTemplate(start="<<start>>")
+
+
+def plain_tree(conversations: dict) -> dict:
+    """All figures of every prefix, from the list of its members."""
+    members = {}
+    for i, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(i)
+    out = {}
+    for prefix, ids in members.items():
+        under = [p for p in members if p[:len(prefix)] == prefix]
+        children = {p: sum(len(q) == len(p) + 1 and q[:len(p)] == p for q in under) for p in under}
+        ends = ",".join(str(i) for i in sorted(ids) if len(conversations[i]) == len(prefix))
+        out[min(ids), len(prefix)] = (
+            min(members[prefix[:-1]]) if prefix else None, len(ids), children[prefix], sum(not n for n in children.values()),
+            sum((len(members[p]) - 1) * len(p[-1][1].encode()) for p in under if p), hashlib.sha256(ends.encode()).hexdigest())
+    return out
+
+
+@pytest.mark.parametrize("block_turns", [1, 7, 200_000])
+def test_prefix_tree_equals_member_lists(spark, monkeypatch, block_turns):
+    pick = random.Random(block_turns)
+    conversations = {i: [(pick.choice("ua"), pick.choice(["é", "bb", ""])) for _ in range(pick.randrange(6))] for i in range(90)}
+    conversations |= {i: [("u", "é")] * 4 for i in range(200, 260)} | {-3: [], 300: [("u", "é")] * 60}
+    rows = [(i, [(r or None, x or None) for r, x in turns] or None, "x") for i, turns in conversations.items()]
+    table = spark.createDataFrame([*rows, (None, [("u", "x")], "x")],
+                                  "conv_id long, turns array<struct<role string, text string>>, depth string").repartition(7)
+    parts = prefix_tree._prefix_parts, prefix_tree._ends
+
+    def with_blocks(run):
+        def bounded(batches):
+            prefix_tree.BLOCK_TURNS = block_turns
+            return run(batches)
+        return bounded
+
+    monkeypatch.setattr(prefix_tree, "_prefix_parts", with_blocks(parts[0]))
+    monkeypatch.setattr(prefix_tree, "_ends", with_blocks(parts[1]))
+    found = {(r.conv_id, r.depth): tuple(r[2:]) for r in jobs.conversation_tree(table).collect()}
+    assert found == plain_tree(conversations)
+
+
+def test_prefix_tree_of_nothing(spark):
+    empty = spark.createDataFrame([], "conv_id long, turns array<struct<role string, text string>>")
+    assert jobs.conversation_tree(empty).count() == 0
+    assert [tuple(r) for r in jobs.conversation_tree(empty.union(spark.createDataFrame([(1, None)], empty.schema))).collect()] == [
+        (1, 0, None, 1, 0, 1, 0, hashlib.sha256(b"1").hexdigest())]
+
+
+def test_member_intervals():
+    values = np.random.default_rng(0).integers(0, 5, 50)
+    shared = prefix_tree.RangeMinimum(values)
+    rows, depths = (a.ravel() for a in np.meshgrid(np.arange(51), np.arange(6)))
+    left, right = prefix_tree.member_intervals(shared, rows, depths)
+    for row, depth, first, last in zip(rows, depths, left, right):
+        assert (values[first:last] >= depth).all() and first <= row <= last
+        assert first == 0 or values[first - 1] < depth
+        assert last == 50 or values[last] < depth
