@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (byte_bpe, chat_format, main_text, nearest_vectors, packing, prefix_tree, quality, similarity_join,
-                          toxicity, training_order, urls)
+                          token_alignment, toxicity, training_order, urls)
 from millrace.llm.columns import bound_batches
-from millrace.llm.tables import new_folder
+from millrace.llm.tables import new_folder, write_and_read
 from millrace.llm.token_counts import with_token_counts
 from millrace.sources.tables import read_table
 
@@ -176,3 +176,16 @@ def conversation_tree(conversations: DataFrame) -> DataFrame:
     nodes = prefix_tree.prefix_nodes(ordered).join(digests, "key", "left")
     return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
                         "n_leaves", "saved_tokens", F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
+def token_correspondence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    docs = read_texts(spark, base_dir).select("doc_id", "text")
+    aligned = token_alignment.align_texts(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    groups = F.col("alignment.groups")
+    figures = [F.col(f"alignment.{name}").alias(name) for name in ("n_a", "n_b", "n_groups", "n_links")]
+    stored = write_and_read(aligned.select(
+        "doc_id", *figures, F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)).alias("groups_sha256"),
+        F.col("alignment").dropFields("groups").alias("alignment")), "token-alignment")
+    return token_alignment.with_link_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
