@@ -16,11 +16,8 @@ from __future__ import annotations
 import shutil
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def run_to_sink(stream: DataFrame, path: str, checkpoint: str, mode: str = "append",
@@ -144,148 +141,7 @@ def stream_interval_join(left: DataFrame, right: DataFrame, key: str, left_time:
     return lw.alias("l").join(rw.alias("r"), cond, "inner")
 
 
-# --- order and payment matching --------------------------------------------------
-
-MATCH_STATE = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("order_date", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_amount", T.IntegerType()),
-    T.StructField("deadline_us", T.LongType()),
-])
-
-MATCH_OUTPUT = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("order_date", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_amount", T.IntegerType()),
-    T.StructField("payment_id", T.StringType()),
-    T.StructField("payment_date", T.StringType()),
-    T.StructField("payment_amount", T.IntegerType()),
-])
-
-# columns of the unified event stream fed to the matcher
-MATCH_EVENT_COLUMNS = ["order_id", "is_payment", "event_us", "partition", "offset", "order_date", "created_at",
-                       "customer_id", "order_amount", "payment_id", "payment_date", "payment_amount"]
-
-
-def _match_orders(key, frames, state):
-    """Per order id: hold an order until its deadline and emit it with the
-    first payment at or before the deadline.  Events run in event-time order,
-    orders before payments on ties, then by (partition, offset)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    events = pd.concat(list(frames), ignore_index=True)
-    events = events.sort_values(["event_us", "is_payment", "partition", "offset"], kind="mergesort")
-    held = state.get if state.exists else None
-    held = dict(zip([f.name for f in MATCH_STATE.fields], held)) if held is not None else None
-    out = []
-    for ev in events.itertuples(index=False):
-        if not ev.is_payment:
-            if held is None:
-                held = {"order_id": ev.order_id, "order_date": ev.order_date, "created_at": ev.created_at,
-                        "customer_id": ev.customer_id,
-                        "order_amount": None if pd.isna(ev.order_amount) else int(ev.order_amount),
-                        "deadline_us": int(ev.event_us) + 15 * 60 * 1_000_000}
-        elif held is not None:
-            if ev.event_us <= held["deadline_us"]:
-                out.append({**{k: held[k] for k in ("order_id", "order_date", "created_at", "customer_id",
-                                                    "order_amount")},
-                            "payment_id": ev.payment_id, "payment_date": ev.payment_date,
-                            "payment_amount": None if pd.isna(ev.payment_amount) else int(ev.payment_amount)})
-            held = None
-    if held is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(tuple(held[f.name] for f in MATCH_STATE.fields))
-        state.setTimeoutTimestamp(held["deadline_us"] // 1000 + 1)
-    if out:
-        frame = pd.DataFrame(out, columns=[f.name for f in MATCH_OUTPUT.fields])
-        frame["order_amount"] = frame["order_amount"].astype("Int32")
-        frame["payment_amount"] = frame["payment_amount"].astype("Int32")
-        yield frame
-
-
-def match_orders_payments(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Stateful matching of orders with their first payment within 15 minutes.
-
-    ``events`` has :data:`MATCH_EVENT_COLUMNS` plus ``event_time``; repeat
-    orders on an open key and payments on a closed key are ignored, and a
-    payment after the hold closes the key without a match.  State holds one
-    order per open key and expires by event-time timeout at the deadline.
-    """
-    return (events.withWatermark("event_time", watermark).groupBy("order_id")
-            .applyInPandasWithState(_match_orders, MATCH_OUTPUT, MATCH_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-HELD_FIELDS = ["order_date", "created_at", "customer_id", "order_amount", "event_us"]
-
-
-def match_in_order(events: DataFrame, hold_us: int) -> tuple[DataFrame, DataFrame]:
-    """Order/payment matching over a set of events, as window functions.
-
-    After any order a key is open and after any payment it is closed, so an
-    event takes effect exactly when its kind differs from the previous
-    event's kind (a first event takes effect if it is an order).  A payment
-    right after an order matches the order that opened the run when it
-    falls within ``hold_us`` of it.  Events are ordered by ``_seq`` (carried
-    state first), event time, orders before payments, partition, offset.
-
-    Returns (matches, open orders at the end as carried state).
-    """
-    w = Window.partitionBy("order_id").orderBy("_seq", "event_us", "is_payment", "partition", "offset")
-    prev_pay = F.lag("is_payment").over(w)
-    opened = ~F.col("is_payment") & (F.col("_prev_pay").isNull() | F.col("_prev_pay"))
-    held = F.last(F.when(opened, F.struct(*HELD_FIELDS)), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = (events.withColumn("_prev_pay", prev_pay).withColumn("_held", held)
-              .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
-    matches = marked.filter(F.col("is_payment") & ~F.col("_prev_pay")
-                            & (F.col("event_us") <= F.col("_held.event_us") + F.lit(hold_us))).select(
-        "order_id", F.col("_held.order_date").alias("order_date"), F.col("_held.created_at").alias("created_at"),
-        F.col("_held.customer_id").alias("customer_id"), F.col("_held.order_amount").alias("order_amount"),
-        "payment_id", "payment_date", "payment_amount")
-    still_open = marked.filter(F.col("_is_last") & ~F.col("is_payment")).select(
-        "order_id", *[F.col(f"_held.{c}").alias(c) for c in HELD_FIELDS])
-    return matches, still_open
-
-
-def match_orders_payments_by_batch(events: DataFrame, root: str, hold_us: int = 15 * 60 * 1_000_000) -> DataFrame:
-    """Order/payment matching of a stream whose result does not depend on its micro-batches.
-
-    Events may arrive in any order, and a late one can change earlier matches.
-    So all events are kept in ``root/events``, and each micro-batch replays the
-    whole history of the order ids that it touches.  Their new matches are
-    appended to ``root/documents`` under the batch id, with one unmatched row
-    for an id that has none; the newest set of each order id counts.  A
-    micro-batch replayed after a failure rewrites its own partitions.
-    """
-    events_path, documents_path = f"{root}/events", f"{root}/documents"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-
-        def write(df: DataFrame, path: str) -> None:
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-        write(batch.select(*MATCH_EVENT_COLUMNS), events_path)
-        known = spark.read.parquet(events_path).filter(F.col("batch_id") <= batch_id)
-        touched = known.filter(F.col("batch_id") == batch_id).select("order_id").distinct()
-        history = known.drop("batch_id").join(touched, "order_id", "left_semi").withColumn("_seq", F.lit(1))
-        matches, _ = match_in_order(history, hold_us)
-        write(touched.join(matches.withColumn("matched", F.lit(True)), "order_id", "left"), documents_path)
-
-    run_foreach_batch(events, step, f"{root}/checkpoint")
-    stored = events.sparkSession.read.parquet(documents_path)
-    newest = stored.withColumn("_newest", F.max("batch_id").over(Window.partitionBy("order_id")))
-    return newest.filter((F.col("batch_id") == F.col("_newest")) & F.col("matched")).select(*MATCH_OUTPUT.names)
-
+# --- repeats -------------------------------------------------------------------------
 
 def stream_dedupe(stream: DataFrame, keys: Sequence[str], event_time: str | None = None,
                   delay: str = "1 hour") -> DataFrame:

@@ -1,5 +1,5 @@
-"""Order/payment matching: the window formulation, the stateful pandas
-operator and the streaming job against a brute-force replay."""
+"""Order/payment matching: the window formulation and the
+stream with timers against a brute-force replay."""
 
 import datetime as dt
 import json
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans import topics
-from millrace.streaming.jobs import MATCH_EVENT_COLUMNS, match_in_order, match_orders_payments_by_batch
+from millrace.streaming.matching import MATCH_EVENT_COLUMNS, match_in_order, match_orders_with_timers
 
 HOLD = dt.timedelta(minutes=15)
 
@@ -118,7 +118,7 @@ def test_state_carries_across_micro_batches(spark):
     schema = first.schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True)
               .parquet(f"{folder}/in").withColumn("event_time", F.timestamp_micros("event_us")))
-    out = match_orders_payments_by_batch(stream.select(*MATCH_EVENT_COLUMNS, "event_time"), f"{folder}/job")
+    out = match_orders_with_timers(stream.select(*MATCH_EVENT_COLUMNS, "event_time"), f"{folder}/job")
     got = {(r.order_id, r.customer_id, r.payment_id) for r in out.collect()}
     # L's repeat order in the second batch is ignored because L is still open from the first
     assert got == {("K", "cust-k", "pay-k"), ("L", "cust-l", "pay-l")}
@@ -143,50 +143,25 @@ def test_matches_do_not_depend_on_batches(spark, files):
             frame = _events(spark, rows)
             frame.coalesce(1).write.parquet(f"{folder}/in/{i}")
         stream = (spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1)
-                  .option("recursiveFileLookup", True).parquet(f"{folder}/in"))
-        out = match_orders_payments_by_batch(stream, f"{folder}/job")
+                  .option("recursiveFileLookup", True).parquet(f"{folder}/in")
+                  .withColumn("event_time", F.timestamp_micros("event_us")))
+        out = match_orders_with_timers(stream, f"{folder}/job")
         results.append(sorted((r.order_id, r.customer_id, r.payment_id) for r in out.collect()))
     assert results[0] == results[1]
 
 
-@pytest.mark.parametrize("rows", [[("M", False, 0, 0, 1, "cust-m"), ("M", True, 3, 0, 2, "pay-m")]])
-def test_pandas_state_operator_agrees(spark, rows):
-    from millrace.streaming.jobs import _match_orders
-
-    class State:
-        exists = False
-        hasTimedOut = False
-
-        def update(self, value):
-            self.value = value
-
-        def setTimeoutTimestamp(self, ts):
-            self.ts = ts
-
-        def remove(self):
-            self.exists = False
-
-    frame = _events(spark, rows).toPandas()
-    out = list(_match_orders(("M",), iter([frame]), State()))
-    assert len(out) == 1 and out[0]["payment_id"].tolist() == ["pay-m"]
-
-
-def test_pandas_state_stream_matches_brute_force(spark, sf_small):
-    from millrace.streaming.jobs import match_orders_payments, run_to_sink
-    orders, payments = topics._orders_and_payments(spark, sf_small)
-    micros = F.unix_micros("event_time")
-    o = orders.filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "order_id", F.lit(False).alias("is_payment"), micros.alias("event_us"), "partition", "offset",
-        "order_date", "created_at", "customer_id", F.col("amount").alias("order_amount"),
-        F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("string").alias("payment_date"),
-        F.lit(None).cast("int").alias("payment_amount"), "event_time")
-    p = payments.filter(F.col("order_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "order_id", F.lit(True).alias("is_payment"), micros.alias("event_us"), "partition", "offset",
-        F.lit(None).cast("string").alias("order_date"), F.lit(None).cast("string").alias("created_at"),
-        F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("int").alias("order_amount"),
-        "payment_id", "payment_date", F.col("amount").alias("payment_amount"), "event_time")
-    matched = match_orders_payments(o.unionByName(p).select(*MATCH_EVENT_COLUMNS, "event_time"))
-    folder = tempfile.mkdtemp(prefix="pandas-state-")
-    run_to_sink(matched, f"{folder}/out", f"{folder}/chk")
-    got = {tuple(r) for r in spark.read.schema(matched.schema).parquet(f"{folder}/out").collect()}
-    assert got == brute_force_matches(sf_small)
+def test_settled_events_leave_the_state_and_a_restart_goes_on(spark, tmp_path):
+    """Made-up events in two runs; the second brings a payment for an order of the first."""
+    first = [("U", False, 0, 0, 1, "cust-u"), ("V", False, 1, 0, 2, "cust-v"), ("V", True, 2, 0, 3, "pay-v"),
+             ("W", False, 300, 0, 4, "cust-w")]
+    second = [("W", True, 310, 0, 5, "pay-w"), ("U", False, 305, 0, 6, "repeat"), ("U", True, 306, 0, 7, "late")]
+    found = []
+    for i, rows in enumerate((first, second)):
+        _events(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        stream = spark.readStream.schema(_events(spark, rows).schema).option("recursiveFileLookup", True).parquet(
+            f"{tmp_path}/in").withColumn("event_time", F.timestamp_micros("event_us"))
+        out = match_orders_with_timers(stream, f"{tmp_path}/job")
+        found.append({(r.order_id, r.payment_id) for r in out.collect()})
+        waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/job/checkpoint")
+        assert "V" not in {r.order_id for r in waiting.select("key.order_id").collect()}
+    assert found == [{("V", "pay-v")}, {("V", "pay-v"), ("W", "pay-w")}]
