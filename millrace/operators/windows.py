@@ -113,3 +113,100 @@ def value_range_sum(df: DataFrame, part: Sequence[str], order: str, value: str,
     and ``above`` over the current row's (a frame by value, not by rows)."""
     w = Window.partitionBy(*part).orderBy(order).rangeBetween(-below, above)
     return df.withColumn(out, F.sum(value).over(w))
+
+
+def _plus(*values: Column) -> Column:
+    """Sum of the values that aren't null; null if all are."""
+    first, *others = values
+    for other in others:
+        first = F.coalesce(first + other, first, other)
+    return first
+
+
+def frame_sums(df: DataFrame, part: str, order: Sequence[str], value: str,
+               frames: dict[str, tuple[int | None, int | None]], partitions: int | None = None) -> DataFrame:
+    """Adds sums of ``value`` over ROWS frames of each ``part`` group, cutting hot groups over many tasks.
+
+    ``frames`` names each frame's first and last row relative to the current
+    one; None is the end of the group, which needs the other bound to be 0 or
+    None.  ``order`` (ascending, nulls first) has to be a total order of the
+    group up to equal rows.  The sums equal those of a plain window.
+
+    The rows are range-partitioned into slices.  A group that reaches over
+    several slices borrows the few rows that its frames need from the slices
+    around, and carries its sums from slice to slice.  Both are tables of a
+    few rows per slice.
+    """
+    near = {name: frame for name, frame in frames.items() if None not in frame}
+    reach = max((abs(bound) for frame in near.values() for bound in frame), default=0)
+    shared_root(df.sparkSession)  # checkpoints need a folder
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = df.repartitionByRange(n, part, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    ends = slices.groupBy("_slice").agg(F.min(F.struct(part)).alias("first"), F.max(F.struct(part)).alias("last"))
+    by_slice = Window.orderBy("_slice")  # one row per slice
+    cut = ends.withColumn("before", F.lag("last").over(by_slice)).where("first = before").select(
+        F.col(f"first.{part}").alias("_cut")).distinct()
+    of_cut = slices.join(F.broadcast(cut), F.col(part).eqNullSafe(F.col("_cut"))).drop("_cut")
+
+    totals = of_cut.groupBy("_slice", part).agg(F.sum(value).alias("_own"), F.count(F.lit(1)).alias("_rows"))
+    along = Window.partitionBy(part).orderBy("_slice")
+    carried = totals.select(
+        F.col("_slice").alias("_at"), F.col(part).alias("_of"), "_rows",
+        F.sum("_own").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.sum("_own").over(along.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+        F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+
+    here = Window.partitionBy("_slice", part).orderBy(*order)
+    back = Window.partitionBy("_slice", part).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    rows = slices.withColumn("_borrowed", F.lit(False))
+    if reach:
+        keep = ["_slice", *dict.fromkeys([part, *order, value])]
+        first = of_cut.select(*keep).withColumn("_i", F.row_number().over(here)).where(F.col("_i") <= reach)
+        last = of_cut.select(*keep).withColumn("_j", F.row_number().over(back)).where(F.col("_j") <= reach)
+        place = carried.select("_at", "_of", "_start", "_rows")
+
+        def placed(edge: DataFrame, position: Column) -> DataFrame:
+            same = (F.col("_slice") == F.col("_at")) & F.col(part).eqNullSafe(F.col("_of"))
+            return edge.join(place, same).select(*keep, position.alias("_position"))
+
+        edges = placed(first, F.col("_start") + F.col("_i")).union(
+            placed(last, F.col("_start") + F.col("_rows") + 1 - F.col("_j"))).distinct()
+        until = F.col("_start") + F.col("_rows")
+        beside = (F.col("_position").between(F.col("_start") + 1 - reach, F.col("_start"))
+                  | F.col("_position").between(until + 1, until + reach))
+        borrowed = edges.join(place, F.col(part).eqNullSafe(F.col("_of")) & beside).withColumn("_slice", F.col("_at"))
+        rows = rows.unionByName(borrowed.select(*keep, F.lit(True).alias("_borrowed")), allowMissingColumns=True)
+
+    # Borrowed rows lie before or after all others of their slice, also where they equal them.
+    summed = rows.withColumns({name: F.sum(value).over(here.rowsBetween(*frame)) for name, frame in near.items()})
+    summed = summed.where("not _borrowed").drop("_borrowed")
+    wide = {name: frame for name, frame in frames.items() if None in frame}
+    if wide:
+        same = (F.col("_slice") == F.col("_at")) & F.col(part).eqNullSafe(F.col("_of"))
+        summed = summed.join(F.broadcast(carried), same, "left")
+        for name, (lower, upper) in wide.items():
+            if {lower, upper} - {0, None}:
+                raise ValueError(f"frame {name} needs the current row or the group's end as its other bound")
+            own = here.rowsBetween(Window.unboundedPreceding if lower is None else 0,
+                                   Window.unboundedFollowing if upper is None else 0)
+            parts = [F.sum(value).over(own)] + ["_earlier"] * (lower is None) + ["_later"] * (upper is None)
+            summed = summed.withColumn(name, _plus(*[F.col(p) if isinstance(p, str) else p for p in parts]))
+    return summed.select(*df.columns, *frames)
+
+
+def similar_value_sums(df: DataFrame, value: str, below: int, above: int, out: str) -> DataFrame:
+    """Adds the sum of ``value`` over all rows from ``below`` under to ``above`` over the row's own value.
+
+    Equal values are added up first.  The totals are cut into slices of the
+    value's range, and each slice borrows those of its neighbours, so that no
+    task holds more than three slices.  Null values have no sum and count in none.
+    """
+    width = max(below, above, 1)
+    totals = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("long").alias("_value")).agg(
+        F.sum(value).alias("_total"))
+    home = F.floor(F.col("_value") / width).cast("long")
+    lent = totals.withColumn("_home", home).withColumn("_slice", F.explode(F.array(*[F.col("_home") + i for i in (-1, 0, 1)])))
+    frame = Window.partitionBy("_slice").orderBy("_value").rangeBetween(-below, above)
+    sums = lent.withColumn(out, F.sum("_total").over(frame)).where("_slice = _home").select("_value", out)
+    return df.join(sums, F.col(value).cast("long") == F.col("_value"), "left").select(*df.columns, out)

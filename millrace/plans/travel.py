@@ -23,7 +23,7 @@ from millrace.operators.keys import consecutive_keys
 from millrace.operators.maintenance import (change_feed, merge_upsert, scd2_by_date, scd2_by_date_replay,
                                             scd2_on_change, scd2_on_change_replay, state_as_of)
 from millrace.operators.quality import check_constraints, foreign_key_orphans, verify_by_group
-from millrace.operators.windows import ordered_neighbors, running_total
+from millrace.operators.windows import frame_sums, ordered_neighbors, running_total, similar_value_sums
 from millrace.session import job_folder
 from millrace.sources.files import overwrite_partitions, read_if_exists, replace_table, write_partitioned
 from millrace.sources.tables import read_table
@@ -519,3 +519,74 @@ SELECT *, CAST(flight_day IN ('Sat', 'Sun') AS INTEGER) AS is_weekend,
        CAST(booking_complete AS DOUBLE) / nullif(num_passengers, 0) AS booking_success_rate
 FROM s
 """
+
+
+BOOKING_FRAMES = {"before_and_after": (-1, 1), "with_previous": (-1, 0), "with_next": (0, 1), "two_before_to_next": (-2, 1),
+                  "up_to_here": (None, 0), "from_here": (0, None), "all_bookings": (None, None)}
+
+
+def customer_booking_frames(spark: SparkSession, base: str) -> DataFrame:
+    """What a customer spent just before, around, up to, from and apart from each booking."""
+    rows = _bookings(spark, base).filter("booking_date IS NOT NULL").distinct().select(
+        "booking_id", "customer_id", "booking_date", "amount")
+    summed = frame_sums(rows, "customer_id", ["booking_date", "booking_id", "amount"], "amount", BOOKING_FRAMES)
+    return summed.withColumn("all_others", F.col("all_bookings") - F.col("amount"))
+
+
+CUSTOMER_BOOKING_FRAMES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM travel_bookings WHERE booking_date IS NOT NULL)
+SELECT booking_id, customer_id, booking_date, amount,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS BIGINT) AS before_and_after,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) AS BIGINT) AS with_previous,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING) AS BIGINT) AS with_next,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING) AS BIGINT) AS two_before_to_next,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS up_to_here,
+       CAST(SUM(amount) OVER (o ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS BIGINT) AS from_here,
+       CAST(SUM(amount) OVER (PARTITION BY customer_id) AS BIGINT) AS all_bookings,
+       CAST(SUM(amount) OVER (PARTITION BY customer_id) - amount AS BIGINT) AS all_others
+FROM r WINDOW o AS (PARTITION BY customer_id ORDER BY booking_date, booking_id, amount NULLS FIRST)
+"""
+
+
+def similar_booking_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """For each booking, the total of all bookings from 100 below to 200 above its amount."""
+    rows = _bookings(spark, base).distinct().select("booking_id", "customer_id", "amount")
+    return similar_value_sums(rows, "amount", 100, 200, "similar_amount_sum")
+
+
+SIMILAR_BOOKING_AMOUNTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM travel_bookings)
+SELECT booking_id, customer_id, amount, CASE WHEN amount IS NOT NULL THEN CAST(
+         SUM(amount) OVER (ORDER BY amount RANGE BETWEEN 100 PRECEDING AND 200 FOLLOWING) AS BIGINT) END AS similar_amount_sum
+FROM r
+"""
+
+
+def booking_customer_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each booking with its customer's details as they stood when the booking's file arrived.
+
+    Versions are looked up once per customer and file date, so a customer with
+    many bookings has at most as many rows to order as there are dates.
+    """
+    details = ["customer_name", "customer_address", "phone_number", "email"]
+    order = ["valid_from", "email", "phone_number", "customer_address", "customer_name"]
+    versions = _snapshots(spark, base).groupBy("customer_id", "file_date").agg(F.max(F.struct(*order)).alias("version"))
+    bookings = _bookings(spark, base).select("booking_id", "customer_id", "file_date")
+    dates = bookings.select("customer_id", "file_date").distinct()
+    so_far = Window.partitionBy("customer_id").orderBy("file_date").rowsBetween(Window.unboundedPreceding, 0)
+    known = versions.join(dates.withColumn("_booked", F.lit(True)), ["customer_id", "file_date"], "full").withColumn(
+        "_latest", F.last(F.when(F.col("version").isNotNull(), F.struct(F.col("file_date").alias("version_date"), "version.*")),
+                          ignorenulls=True).over(so_far)).where("_booked").select("customer_id", "file_date", "_latest")
+    return bookings.join(known, ["customer_id", "file_date"], "left").select(
+        "booking_id", "customer_id", "file_date", "_latest.version_date", *[f"_latest.{c}" for c in details])
+
+
+BOOKING_CUSTOMER_AS_OF_SQL = """
+WITH v AS (SELECT * FROM traveler_snapshots QUALIFY row_number() OVER (
+             PARTITION BY customer_id, file_date
+             ORDER BY valid_from DESC NULLS LAST, email DESC NULLS LAST, phone_number DESC, customer_address DESC,
+                      customer_name DESC) = 1)
+SELECT b.booking_id, b.customer_id, b.file_date, v.file_date AS version_date, v.customer_name, v.customer_address,
+       v.phone_number, v.email
+FROM travel_bookings b ASOF LEFT JOIN v ON b.customer_id = v.customer_id AND b.file_date >= v.file_date
+"""
