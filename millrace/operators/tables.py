@@ -24,11 +24,9 @@ def insert_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, object
 def update_where(table: DataFrame, cond: Column, sets: Mapping[str, Column | object]) -> DataFrame:
     """Set columns on the rows where ``cond`` is true (NULL leaves the row)."""
     hit = F.coalesce(cond, F.lit(False))
-    out = table
-    for name, value in sets.items():
-        new = value if isinstance(value, Column) else F.lit(value)
-        out = out.withColumn(name, F.when(hit, new.cast(table.schema[name].dataType)).otherwise(F.col(name)))
-    return out
+    values = {name: value if isinstance(value, Column) else F.lit(value) for name, value in sets.items()}
+    return table.withColumns({name: F.when(hit, value.cast(table.schema[name].dataType)).otherwise(F.col(name))
+                              for name, value in values.items()})
 
 
 def delete_where(table: DataFrame, cond: Column | None = None) -> DataFrame:

@@ -114,3 +114,76 @@ def news_article_texts(spark: SparkSession, base: str, table: str | None = None)
 NEWS_ARTICLE_TEXTS_SQL = r"""
 SELECT doc_id, coalesce(regexp_replace(text, '\.[^.]*$', '', 's'), '') AS content, source FROM documents
 """
+
+
+ORDER_FIELDS = ("order_id string, order_date string, customer_id string, amount int, "
+                "order_items array<struct<item_name: string, quantity: int, price: double>>")
+
+
+def first_records(spark: SparkSession, base: str, topic: str, schema: str, key: str) -> DataFrame:
+    """The parsed fields of a topic's first record of each key, by broker timestamp, partition and offset."""
+    records = read_table(spark, base, "topic_messages").filter(F.col("topic") == topic)
+    parsed = parse_messages(records, "value", schema, keep=["timestamp", "partition", "offset"])
+    valid = parsed.filter(F.col("_ok") & F.col("order_id").isNotNull() & F.col(key).isNotNull())
+    fields = F.struct(*valid.drop("timestamp", "partition", "offset", "_ok", key).columns)
+    return valid.groupBy(key).agg(F.min_by(fields, F.struct("timestamp", "partition", "offset")).alias("_first")).select(
+        key, "_first.*")
+
+
+def customer_purchase_items(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Writes the purchase history of each customer as a nested JSON document, and flattens the documents to their items."""
+    path = f"{warehouse or job_folder(spark, 'purchases')}/documents"
+    orders = first_records(spark, base, "orders", ORDER_FIELDS, "order_id")
+    documents = orders.groupBy("customer_id").agg(F.collect_list(
+        F.struct("order_id", "order_date", F.col("order_items").alias("items"))).alias("purchases"))
+    documents.write.mode("overwrite").json(path)
+    purchases = spark.read.schema(documents.schema).json(path).select("customer_id", F.explode("purchases").alias("order"))
+    items = purchases.select("customer_id", "order.order_id", "order.order_date", F.posexplode("order.items").alias("at", "item"))
+    return items.select("customer_id", "order_id", "order_date", (F.col("at") + 1).alias("item_no"), "item.*")
+
+
+FIRST_RECORDS_SQL = """
+{name} AS (SELECT value ->> '$.{key}' AS key_id, * FROM (
+             SELECT * FROM topic_messages WHERE topic = '{name}' AND json_valid(value) AND json_type(value) = 'OBJECT')
+           WHERE value ->> '$.{key}' IS NOT NULL AND value ->> '$.order_id' IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY value ->> '$.{key}' ORDER BY "timestamp", "partition", "offset") = 1)"""
+
+
+CUSTOMER_PURCHASE_ITEMS_SQL = f"""
+WITH {FIRST_RECORDS_SQL.format(name="orders", key="order_id")},
+l AS (SELECT value ->> '$.customer_id' AS customer_id, key_id AS order_id, value ->> '$.order_date' AS order_date,
+             CAST(value -> '$.order_items' AS JSON[]) AS items
+      FROM orders WHERE json_type(value -> '$.order_items') = 'ARRAY'),
+i AS (SELECT customer_id, order_id, order_date, unnest(range(1, len(items) + 1)) AS item_no, unnest(items) AS item FROM l)
+SELECT customer_id, order_id, order_date, CAST(item_no AS INTEGER) AS item_no, item ->> '$.item_name' AS item_name,
+       CAST(item ->> '$.quantity' AS INTEGER) AS quantity, CAST(item ->> '$.price' AS DOUBLE) AS price
+FROM i
+"""
+
+
+def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """What each order cost, what was paid for it in all, and whether the two agree."""
+    orders = first_records(spark, base, "orders", ORDER_FIELDS, "order_id").select(
+        "order_id", F.col("amount").alias("order_amount"), F.lit(True).alias("_ordered"))
+    payments = first_records(spark, base, "payments", "payment_id string, order_id string, amount int", "payment_id")
+    paid = payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount"))
+    cost, total = F.col("order_amount"), F.col("paid_amount")
+    outcome = (F.when(F.col("_ordered").isNull(), "no order").when(cost.isNull(), "unknown").when(F.col("payments") == 0, "unpaid")
+               .when(total < cost, "underpaid").when(total == cost, "settled").otherwise("overpaid"))
+    return orders.join(paid, "order_id", "full").fillna(0, ["payments", "paid_amount"]).select(
+        "order_id", "order_amount", "payments", "paid_amount", outcome.alias("outcome"))
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+WITH {FIRST_RECORDS_SQL.format(name="orders", key="order_id")}, {FIRST_RECORDS_SQL.format(name="payments", key="payment_id")},
+o AS (SELECT key_id AS order_id, TRY_CAST(value ->> '$.amount' AS INTEGER) AS order_amount, true AS ordered FROM orders),
+p AS (SELECT value ->> '$.order_id' AS order_id, COUNT(*) AS payments,
+             CAST(coalesce(SUM(TRY_CAST(value ->> '$.amount' AS INTEGER)), 0) AS BIGINT) AS paid_amount FROM payments GROUP BY 1),
+j AS (SELECT order_id, order_amount, ordered, coalesce(payments, 0) AS payments, coalesce(paid_amount, 0) AS paid_amount
+      FROM o FULL JOIN p USING (order_id))
+SELECT order_id, order_amount, payments, paid_amount,
+       CASE WHEN ordered IS NULL THEN 'no order' WHEN order_amount IS NULL THEN 'unknown' WHEN payments = 0 THEN 'unpaid'
+            WHEN paid_amount < order_amount THEN 'underpaid' WHEN paid_amount = order_amount THEN 'settled'
+            ELSE 'overpaid' END AS outcome
+FROM j
+"""

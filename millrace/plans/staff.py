@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.tables import delete_where, insert_rows, update_where
 from millrace.session import job_folder
-from millrace.sources.files import read_if_exists
+from millrace.sources.files import read_if_exists, replace_table
 from millrace.sources.tables import read_table
 
 LOADED = ["emp_id", "emp_name", "dept_id", "salary", "job_satisfaction", "attrition"]
@@ -62,3 +63,29 @@ UNION ALL
 SELECT 'unhappy_leavers', emp_id, emp_name, dept_id, salary, job_satisfaction, attrition
 FROM employees WHERE attrition = 'Yes' AND job_satisfaction < 3
 """
+
+
+def employee_table_changes(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Stores the employees as a table, then inserts, updates and deletes rows of it, and returns the stored result."""
+    path = f"{warehouse or job_folder(spark, 'staff')}/employees"
+    salary = F.col("salary").cast("decimal(14,2)").alias("salary")
+    staff = read_table(spark, base, "employees").select(*[salary if c == "salary" else c for c in LOADED])
+    staff.write.mode("overwrite").parquet(path)
+
+    table = spark.read.parquet(path)
+    hired = table.agg((F.max("emp_id") + 1).alias("emp_id")).withColumn("emp_name", F.lit("New Hire"))
+    table = insert_rows(table, hired)
+    table = update_where(table, F.lit(True), {"salary": F.col("salary") * F.lit("1.2").cast("decimal(2,1)")})
+    table = update_where(table, F.col("dept_id") == "DEP001", {"salary": 80000})
+    table = update_where(table, F.col("dept_id") == "DEP003", {"job_satisfaction": 4, "dept_id": "DEP002"})
+    return replace_table(delete_where(table, F.col("attrition") == "Yes"), path)
+
+
+EMPLOYEE_TABLE_CHANGES_SQL = """
+WITH t AS (SELECT emp_id, emp_name, dept_id, CAST(salary AS BIGINT) * 120 AS cents, job_satisfaction, attrition FROM employees
+           UNION ALL SELECT MAX(emp_id) + 1, 'New Hire', NULL, NULL, NULL, NULL FROM employees)
+SELECT emp_id, emp_name, CASE WHEN dept_id = 'DEP003' THEN 'DEP002' ELSE dept_id END AS dept_id,
+       CAST(CASE WHEN dept_id = 'DEP001' THEN 80000 ELSE CAST(cents AS DECIMAL(18, 2)) / 100 END AS DECIMAL(14, 2)) AS salary,
+       CASE WHEN dept_id = 'DEP003' THEN 4 ELSE job_satisfaction END AS job_satisfaction, attrition
+FROM t WHERE attrition IS DISTINCT FROM 'Yes'
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.relational import (compare_all, not_in, numbered_top,
                                            ties_for_max)
+from millrace.operators.udfs import sql_function
 from millrace.sources.tables import read_table
 
 
@@ -273,3 +274,21 @@ SELECT CAST(YEAR(o_orderdate) AS INTEGER) AS year, o_orderstatus, SUM(o_totalpri
        CAST(COUNT(DISTINCT o_orderkey) AS BIGINT) AS distinct_orders, AVG(o_totalprice) AS avg_order_value
 FROM orders GROUP BY 1, 2
 """
+
+
+def supplier_revenue_function(spark: SparkSession, base: str) -> DataFrame:
+    """Defines the SQL function ``supplier_revenue(supplier key)``, and calls it for every supplier of the lines.
+
+    Spark plans the function's subquery as one grouped join, however many
+    suppliers a query asks for.  The function stays defined for the session.
+    """
+    _t(spark, base, "lineitem", "l_suppkey", "l_extendedprice").createOrReplaceTempView("supplier_lines")
+    sql_function(spark, "supplier_revenue", [("supplier", "BIGINT")], "DOUBLE",
+                 "(SELECT SUM(l_extendedprice) FROM supplier_lines WHERE l_suppkey = supplier)")
+    return spark.sql("SELECT l_suppkey, supplier_revenue(l_suppkey) AS total_revenue FROM "
+                     "(SELECT DISTINCT l_suppkey FROM supplier_lines WHERE l_suppkey IS NOT NULL)")
+
+
+SUPPLIER_REVENUE_FUNCTION_SQL = """
+SELECT l_suppkey, SUM(l_extendedprice) AS total_revenue FROM lineitem WHERE l_suppkey IS NOT NULL GROUP BY l_suppkey
+"""
