@@ -21,7 +21,8 @@ from millrace.operators.windows import share_of_total, trailing_days
 from millrace.session import job_folder
 from millrace.sources.files import read_if_exists, replace_table
 from millrace.sources.tables import read_table, read_table_stream
-from millrace.streaming.jobs import reduce_by_key_across_batches, run_to_sink, stream_static_join
+from millrace.streaming.jobs import run_to_sink, stream_static_join
+from millrace.streaming.keyed_state import reduce_by_key_across_batches
 
 PAYMENT_COLUMNS = ["transaction_id", "upi_id", "merchant_id", "transaction_amount", "transaction_timestamp",
                    "transaction_status"]
@@ -271,16 +272,13 @@ def merchant_sales_combine(partials: DataFrame) -> DataFrame:
 
 def merchant_net_sales(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Streaming merchant totals from the change feed: each micro-batch's
-    sums are merged into the merchant totals table.  The totals are versioned
-    by batch id and each version is built from the one before, so a replayed
-    batch rebuilds its own version rather than counting twice; the checkpoint
-    makes a restart resume after the last committed batch."""
+    sums are merged into the buckets of its merchants.  The checkpoint makes a
+    restart resume after the last committed batch."""
     root = warehouse or job_folder(spark, "merchant_net_sales")
     stream = read_table_stream(spark, base, "payment_changes")
-    totals = reduce_by_key_across_batches(
-        stream, merchant_sales_partial, root, combine=merchant_sales_combine,
-        finish=lambda df: df.withColumn("net_sales", F.col("total_sales") + F.col("total_refunds")))
-    return totals.select("merchant_id", "total_sales", "total_refunds", "net_sales")
+    totals = reduce_by_key_across_batches(stream, ["merchant_id"], merchant_sales_partial, root, combine=merchant_sales_combine)
+    net = (F.col("total_sales") + F.col("total_refunds")).alias("net_sales")
+    return totals.select("merchant_id", "total_sales", "total_refunds", net)
 
 
 MERCHANT_NET_SALES_SQL = """
@@ -293,6 +291,46 @@ FROM payment_changes WHERE _change_type IN ('insert', 'update_postimage')
 GROUP BY merchant_id
 """
 
+
+def corrected_totals_partial(batch: DataFrame) -> DataFrame:
+    """Per merchant, payments added (new images) less payments taken back (old images and deletes), in cents."""
+    sign = F.when(F.col("_change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
+    amount = F.coalesce(F.col("transaction_amount").cast("decimal(20,2)"), F.lit(0).cast("decimal(20,2)")) * sign
+
+    def balance(status: str, value):
+        return F.sum(F.when(F.col("transaction_status") == status, value).otherwise(0))
+
+    return batch.groupBy("merchant_id").agg(
+        balance("completed", sign).alias("completed_payments"),
+        balance("completed", amount).cast("decimal(20,2)").alias("total_sales"),
+        (-balance("refunded", amount)).cast("decimal(20,2)").alias("total_refunds"))
+
+
+def corrected_totals_combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("merchant_id").agg(F.sum("completed_payments").alias("completed_payments"), *(
+        F.sum(c).cast("decimal(20,2)").alias(c) for c in ("total_sales", "total_refunds")))
+
+
+def merchant_corrected_totals(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Streaming merchant totals that take back what later changes and deletions undo.
+
+    After every micro-batch they equal totals of the payments as they then stand.
+    """
+    root = warehouse or job_folder(spark, "merchant_corrected_totals")
+    return reduce_by_key_across_batches(read_table_stream(spark, base, "payment_changes"), ["merchant_id"],
+                                        corrected_totals_partial, root, combine=corrected_totals_combine)
+
+
+MERCHANT_CORRECTED_TOTALS_SQL = """
+WITH c AS (SELECT merchant_id, transaction_status AS status,
+                  CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END AS sign,
+                  coalesce(CAST(transaction_amount AS DECIMAL(18, 2)), 0) AS amount FROM payment_changes)
+SELECT merchant_id, CAST(coalesce(SUM(sign) FILTER (WHERE status = 'completed'), 0) AS BIGINT) AS completed_payments,
+       CAST(coalesce(SUM(sign * amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(20, 2)) AS total_sales,
+       CAST(-coalesce(SUM(sign * amount) FILTER (WHERE status = 'refunded'), 0) AS DECIMAL(20, 2)) AS total_refunds
+FROM c GROUP BY merchant_id
+"""
+
 STREAM_JOIN_COLUMNS = ["transaction_id", "_commit_version", "_change_type", "merchant_id", "transaction_amount",
                        "transaction_status", *MERCHANT_ATTRIBUTES]
 

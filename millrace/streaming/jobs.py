@@ -3,17 +3,10 @@
 Sources are any streaming DataFrame (a message topic through its connector,
 or a folder of arriving files); sinks are Parquet folders with a checkpoint,
 so a restarted query resumes after its last committed micro-batch.
-
-Keyed results that are merged micro-batch by micro-batch keep a state
-versioned by batch id: micro-batch ``n`` writes version ``n`` from version
-``n - 1`` and its own rows, with dynamic partition overwrite.  A micro-batch
-replayed after a failure rebuilds its own version from the one before it
-instead of adding to the totals a second time.
 """
 
 from __future__ import annotations
 
-import shutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -44,68 +37,7 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-# --- keyed reductions across micro-batches ---------------------------------------
-
-def _local_path(path: str) -> str | None:
-    return path.replace("file:", "") if "://" not in path or path.startswith("file:") else None
-
-
-def reduce_by_key_across_batches(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], root: str,
-                                 combine: Callable[[DataFrame], DataFrame] | None = None,
-                                 finish: Callable[[DataFrame], DataFrame] | None = None,
-                                 side: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
-    """Maintain a keyed table from a stream with an associative reduction.
-
-    ``partial`` reduces a micro-batch's rows to at most one row per key;
-    ``combine`` (default: ``partial``) reduces such rows the same way (sums
-    of sums, the greatest of the greatest).  The state is versioned by batch
-    id: micro-batch ``n`` writes ``state/version=n`` as ``combine`` of the
-    previous version and its own partial, with a marker row so an empty
-    state is still a committed version.  A replayed micro-batch rebuilds its
-    version from the one before it, so nothing is counted twice, and each
-    micro-batch costs one pass over the keyed state, not over the history.
-    After each micro-batch the readable table ``root/table`` is rewritten as
-    ``finish(state)``.  ``side`` receives each micro-batch and its id first,
-    for outputs such as rejects.  Returns the final table.
-    """
-    combine = combine or partial
-    state_path = f"{root}/state"
-    table = f"{root}/table"
-    written: list[int] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if side is not None:
-            side(batch, batch_id)
-        part = partial(batch)
-        previous = None
-        try:
-            states = spark.read.parquet(state_path)
-            prev_id = states.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-            if prev_id is not None:
-                previous = states.filter((F.col("version") == prev_id) & ~F.col("_marker")) \
-                    .drop("version", "_marker")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        merged = combine(part if previous is None else previous.unionByName(part.select(*previous.columns)))
-        marker = merged.limit(0).unionByName(
-            spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields]))
-        rows = merged.withColumn("_marker", F.lit(False)).unionByName(marker.withColumn("_marker", F.lit(True)))
-        (rows.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(state_path))
-        current = spark.read.parquet(state_path).filter(
-            (F.col("version") == batch_id) & ~F.col("_marker")).drop("version", "_marker")
-        (finish(current) if finish else current).write.mode("overwrite").parquet(table)
-        written.append(batch_id)
-        local = _local_path(state_path)
-        if local and len(written) > 2:
-            # versions older than the previous one, written by this run, are no longer read
-            shutil.rmtree(f"{local}/version={written[-3]}", ignore_errors=True)
-
-    run_foreach_batch(stream, merge, f"{root}/checkpoint")
-    return stream.sparkSession.read.parquet(table)
-
+# --- tables rewritten by a stream -----------------------------------------------------
 
 def complete_aggregate_table(aggregated: DataFrame, root: str) -> DataFrame:
     """Run a streaming aggregate in complete mode; after each micro-batch the
@@ -151,3 +83,9 @@ def stream_dedupe(stream: DataFrame, keys: Sequence[str], event_time: str | None
     if event_time is None:
         return stream.dropDuplicates(list(keys))
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes a micro-batch's own partition of a table; a replayed micro-batch replaces it."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))

@@ -137,7 +137,7 @@ def test_upsert_jobs_rerun_against_their_targets(spark, sf_small):
 
 
 def test_merchant_totals_over_many_micro_batches_equal_one_pass(spark, sf_small):
-    from millrace.streaming.jobs import reduce_by_key_across_batches
+    from millrace.streaming.keyed_state import reduce_by_key_across_batches
     folder = tempfile.mkdtemp(prefix="feed-")
     feed = spark.read.parquet(f"{sf_small}/payment_changes.parquet")
     bounds = feed.selectExpr("percentile_approx(_commit_version, array(0.33, 0.66))").first()[0]
@@ -148,10 +148,8 @@ def test_merchant_totals_over_many_micro_batches_equal_one_pass(spark, sf_small)
         feed.filter(cond).coalesce(1).write.parquet(f"{folder}/in/v{i}")
     stream = (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", True).parquet(f"{folder}/in"))
-    totals = reduce_by_key_across_batches(stream, payments.merchant_sales_partial, f"{folder}/job",
+    totals = reduce_by_key_across_batches(stream, ["merchant_id"], payments.merchant_sales_partial, f"{folder}/job",
                                           combine=payments.merchant_sales_combine)
-    versions = {d for d in __import__("os").listdir(f"{folder}/job/state") if d.startswith("version=")}
-    assert versions == {"version=1", "version=2"}
     got = totals.withColumn("net_sales", F.col("total_sales") + F.col("total_refunds"))
     assert_same_rows(got.select("merchant_id", "total_sales", "total_refunds", "net_sales"), duck_connect(sf_small),
                      payments.MERCHANT_NET_SALES_SQL)
