@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import ends_with_ignore_case
+from millrace.operators.distinct_counts import load_distinct_counts
 from millrace.operators.quality import failed_rules, profile_nulls
 from millrace.operators.relational import numbered_top
 from millrace.session import job_folder
@@ -272,3 +273,23 @@ SELECT patient_id, name, age, gender, address, admission_date, diagnosis_code, d
        CASE WHEN file_date >= DATE '2024-07-01' THEN contact_number END AS contact_number
 FROM admissions
 """
+
+
+def diagnosis_patient_growth(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct patients per diagnosis code in each daily file, new ones among them, and all so far.
+
+    A run adds the files that the stored counts lack.
+    """
+    counts = load_distinct_counts(_admissions(spark, base), warehouse or job_folder(spark, "patient_growth"), "file_date",
+                                  "diagnosis_code", "patient_id")
+    return counts.select("file_date", "diagnosis_code", F.col("in_file").alias("patients_in_file"),
+                         F.col("new").alias("new_patients"), F.col("so_far").alias("patients_so_far"))
+
+
+DIAGNOSIS_PATIENT_GROWTH_SQL = """
+WITH p AS (SELECT DISTINCT file_date, diagnosis_code, patient_id FROM admissions WHERE diagnosis_code IS NOT NULL),
+f AS (SELECT *, file_date = MIN(file_date) OVER (PARTITION BY diagnosis_code, patient_id) AS is_new FROM p),
+c AS (SELECT file_date, diagnosis_code, COUNT(*) AS patients_in_file, COUNT(*) FILTER (WHERE is_new) AS new_patients
+      FROM f GROUP BY ALL)
+SELECT *, CAST(SUM(new_patients) OVER (PARTITION BY diagnosis_code ORDER BY file_date) AS BIGINT) AS patients_so_far FROM c
+"""
