@@ -26,6 +26,7 @@ from millrace.operators.quality import check_constraints, foreign_key_orphans, v
 from millrace.operators.windows import frame_sums, ordered_neighbors, running_total, similar_value_sums
 from millrace.session import job_folder
 from millrace.sources.files import overwrite_partitions, read_if_exists, replace_table, write_partitioned
+from millrace.sources.intake import FileFormat, load_checked_files
 from millrace.sources.tables import read_table
 
 BOOKING_COLUMNS = ["booking_id", "customer_id", "booking_date", "amount", "booking_type", "quantity", "discount",
@@ -590,3 +591,19 @@ SELECT b.booking_id, b.customer_id, b.file_date, v.file_date AS version_date, v.
        v.phone_number, v.email
 FROM travel_bookings b ASOF LEFT JOIN v ON b.customer_id = v.customer_id AND b.file_date >= v.file_date
 """
+
+
+BOOKING_FILE_SCHEMA = ("booking_id bigint, customer_id bigint, booking_date date, amount int, booking_type string, quantity int, "
+                       "discount int, booking_status string, hotel_name string, flight_number string, file_date date")
+#: Null is written as \N or as nothing, empty text as two quotes.
+QUOTED = {"nullValue": r"\N", "quote": '"', "escape": '"', "multiLine": True,
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+BOOKING_FILE_FORMATS = [FileFormat("csv", "csv", {**QUOTED, "header": True}),
+                        FileFormat("delimited", "csv", {**QUOTED, "header": False, "sep": "|"}), FileFormat("json", "json")]
+
+
+def booking_file_intake(spark: SparkSession, inbox: str, warehouse: str | None = None) -> DataFrame:
+    """Loads the booking files that have arrived in an inbox as CSV, delimited text and JSON lines into one table."""
+    rows = load_checked_files(spark, inbox, warehouse or job_folder(spark, "booking_intake"), BOOKING_FILE_FORMATS,
+                              BOOKING_FILE_SCHEMA, booking_rules(), "booking_id")
+    return rows.select("format", *BOOKING_COLUMNS)
