@@ -178,14 +178,13 @@ def top_k_per_group(df: DataFrame, part: Sequence[str], order: Sequence[Column],
 
 
 def ties_for_max(df: DataFrame, part: Sequence[str], value: str) -> DataFrame:
-    """Rows whose ``value`` equals the maximum of their group (all ties kept).
+    """Rows whose ``value`` equals the maximum of their group (all ties kept); null values never do.
 
-    The maxima are aggregated first and joined back, so no task gathers a group.
+    The values are computed once and ranked, so sums of doubles are compared
+    with themselves.  Spark keeps only the leaders of each task before the
+    shuffle.
     """
-    part = _cols(part)
-    most = df.groupBy(*part).agg(F.max(value).alias("_m"))
-    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in part] + [F.col(f"l.{value}") == F.col("r._m")]
-    return df.alias("l").join(most.alias("r"), reduce(and_, same), "left_semi")
+    return top_k_per_group(df.filter(F.col(value).isNotNull()), part, [F.col(value).desc()], 1, ties="rank")
 
 
 def top_dense_ranks(df: DataFrame, order: Column, k: int, rank_col: str = "rank") -> DataFrame:

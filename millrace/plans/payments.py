@@ -85,20 +85,21 @@ FROM payment_changes GROUP BY _commit_version
 
 
 def payment_daily_rollup(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    """Two chained upserts: settled payments into a filtered table keyed by
-    transaction, then daily amounts and status counts into a daily table."""
+    """Two chained loads: the latest image of every payment, and daily amounts and status counts of the settled ones.
+
+    Payments that are no longer settled stay in the first table, so that a
+    later run takes them out of the daily figures.
+    """
     root = warehouse or job_folder(spark, "payment_rollup")
     staged = latest_images(_changes(spark, base), "transaction_id").select(*PAYMENT_COLUMNS, "_commit_version")
-    settled = staged.filter(F.col("transaction_status").isin("completed", "refunded"))
-    filtered = replace_table(
-        merge_upsert(read_if_exists(spark, f"{root}/filtered"), settled, ["transaction_id"],
-                     order=["_commit_version"]), f"{root}/filtered")
-    daily = filtered.groupBy(utc_date("transaction_timestamp").alias("transaction_date")).agg(
+    latest = replace_table(merge_upsert(read_if_exists(spark, f"{root}/latest"), staged, ["transaction_id"],
+                                        order=["_commit_version"]), f"{root}/latest")
+    settled = latest.filter(F.col("transaction_status").isin("completed", "refunded"))
+    daily = settled.groupBy(utc_date("transaction_timestamp").alias("transaction_date")).agg(
         F.sum("transaction_amount").alias("total_amount"),
         F.count_if(F.col("transaction_status") == "completed").alias("completed_transactions"),
         F.count_if(F.col("transaction_status") == "refunded").alias("refunded_transactions"))
-    return replace_table(merge_upsert(read_if_exists(spark, f"{root}/daily"), daily, ["transaction_date"]),
-                         f"{root}/daily")
+    return replace_table(daily, f"{root}/daily")
 
 
 PAYMENT_DAILY_ROLLUP_SQL = """

@@ -88,13 +88,14 @@ def rental_fact_load(spark: SparkSession, base: str, warehouse: str | None = Non
     tagged = rentals.withColumn("failed_rules", failed_rules(rental_rules()))
     tagged.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{root}/quarantine")
     valid = tagged.filter(F.size("failed_rules") == 0).drop("failed_rules").dropDuplicates(["rental_id"])
-    traveler_scd2_on_change(spark, base, warehouse=f"{root}/customer_dim")
-    customers = read_table(spark, base, "traveler_snapshots").select("customer_id")
-    rental_facts(valid, customers).write.mode("overwrite").parquet(f"{root}/fact")
+    dimension = traveler_scd2_on_change(spark, base, warehouse=f"{root}/customer_dim")
+    rental_facts(valid, dimension.filter("is_current")).write.mode("overwrite").parquet(f"{root}/fact")
     return spark.read.parquet(f"{root}/fact")
 
 
 RENTAL_FACT_LOAD_SQL = """
+WITH s AS (SELECT DISTINCT * FROM traveler_snapshots),
+skipped AS (SELECT file_date FROM s GROUP BY file_date, customer_id HAVING COUNT(*) > 1)
 SELECT r.rental_id, r.customer_id, r.car.make AS make, r.car.model AS model, r.car.year AS car_year,
        r.rental_location.pickup_location AS pickup_location, r.rental_location.dropoff_location AS dropoff_location,
        CAST(strftime(r.rental_period.start_date, '%Y%m%d') AS INTEGER) AS start_date_key,
@@ -108,7 +109,7 @@ SELECT r.rental_id, r.customer_id, r.car.make AS make, r.car.model AS model, r.c
                     // (2 * abs(r.rental_period.end_date - r.rental_period.start_date))) / 100.0 END
          AS average_daily_rental_amount,
        CASE WHEN r.rental_period.end_date - r.rental_period.start_date > 7 THEN 1 ELSE 0 END AS is_long_rental,
-       EXISTS (SELECT 1 FROM traveler_snapshots s WHERE s.customer_id = r.customer_id) AS has_current_customer
+       r.customer_id IN (SELECT customer_id FROM s WHERE file_date NOT IN (SELECT file_date FROM skipped)) AS has_current_customer
 FROM (SELECT DISTINCT * FROM rentals) r
 WHERE r.rental_id IS NOT NULL AND r.customer_id IS NOT NULL AND r.car.make IS NOT NULL AND r.car.model IS NOT NULL
   AND r.car.year IS NOT NULL AND r.rental_period.start_date IS NOT NULL AND r.rental_period.end_date IS NOT NULL

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,17 +82,29 @@ FROM products WHERE last_updated IS NOT NULL
 def logistics_trip_store(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Every trip with its outcome: stored (first of its booking), duplicate, or rejected without a booking.
 
-    Stored and rejected trips are written to tables of their own; loading the same trips again changes neither.
+    Stored and rejected trips are appended to tables of their own.  A booking
+    that an earlier run stored stays as it is, so neither loading the trips in
+    parts nor loading them again changes the tables.
     """
     root = warehouse or job_folder(spark, "trips")
     trips = read_table(spark, base, "logistics_trips").fillna(MISSING, ["vehicle_no", "gps_provider"])
     first = trips.filter("booking_id IS NOT NULL").groupBy("booking_id").agg(F.min("trip_no").alias("first_trip"))
+    known = read_if_exists(spark, f"{root}/stored")
+    if known is not None:
+        earlier = known.select("booking_id", F.col("trip_no").alias("known_trip"))
+        first = first.join(earlier, "booking_id", "left").select(
+            "booking_id", F.coalesce("known_trip", "first_trip").alias("first_trip"))
     outcome = F.when(F.col("booking_id").isNull(), "rejected").when(
         F.col("trip_no") == F.col("first_trip"), "stored").otherwise("duplicate")
-    judged = trips.join(first, "booking_id", "left").select(
-        "trip_no", "booking_id", "vehicle_no", "gps_provider", "trip_start", outcome.alias("outcome"))
+    path = f"{root}/judged-{uuid4().hex}"  # the tables that the outcome depends on change below
+    trips.join(first, "booking_id", "left").select(
+        "trip_no", "booking_id", "vehicle_no", "gps_provider", "trip_start", outcome.alias("outcome")).write.parquet(path)
+    judged = spark.read.parquet(path)
     for name in ("stored", "rejected"):
-        judged.filter(F.col("outcome") == name).drop("outcome").write.mode("overwrite").parquet(f"{root}/{name}")
+        new, table = judged.filter(F.col("outcome") == name).drop("outcome"), read_if_exists(spark, f"{root}/{name}")
+        if table is not None:
+            new = new.join(table.select("trip_no"), "trip_no", "left_anti")
+        new.write.mode("append").parquet(f"{root}/{name}")
     return judged
 
 
