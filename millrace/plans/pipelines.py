@@ -1,7 +1,6 @@
 """Pipelines over inputs shaped as their source systems deliver them.
 
-Each function takes DataFrames (ad events, flight searches, employees,
-news articles, logistics trips, product rows) rather than a data folder,
+Each function takes DataFrames (ad events and news articles) rather than a data folder,
 so any source that yields those columns can feed it.
 """
 
@@ -11,12 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import trim_to_last_sentence
-from millrace.functions.numbers import ratio_half_up
-from millrace.operators.maintenance import insert_if_absent
-from millrace.operators.quality import split_by_rules
 from millrace.operators.relational import array_membership_join
-from millrace.sources.files import incremental_extract
-from millrace.sources.messages import to_messages
 
 # ad event types as the campaign stream names them, and their output fields
 AD_EVENTS = {"impression": "impression", "click": "click", "video ad": "video_ad"}
@@ -47,53 +41,6 @@ def campaign_event_counts(events: DataFrame, users: DataFrame, stores: DataFrame
         .unionByName(by(with_gender, "gender", "gender"))
 
 
-def flight_search_enrich(searches: DataFrame) -> DataFrame:
-    """Weekend flag, lead-time class (< 7 days, < 30 days, else) and the
-    completion rate per passenger (NULL for zero passengers)."""
-    lead = F.col("purchase_lead")
-    return searches.withColumn("is_weekend", F.when(F.col("flight_day").isin("Sat", "Sun"), 1).otherwise(0)) \
-        .withColumn("lead_time_category", F.when(lead < 7, "Last-Minute").when(lead < 30, "Short-Term")
-                    .otherwise("Long-Term")) \
-        .withColumn("booking_success_rate", F.try_divide(F.col("booking_complete").cast("double"),
-                                                         F.col("num_passengers")))
-
-
-def flight_insights(searches: DataFrame) -> DataFrame:
-    """Insights by route and by booking origin in one grouping-sets pass:
-    bookings, mean flight duration and stay per route; bookings, mean
-    completion rate and mean purchase lead per origin."""
-    enriched = flight_search_enrich(searches)
-    sets = enriched.groupingSets([["route"], ["booking_origin"]], "route", "booking_origin").agg(
-        F.count(F.lit(1)).alias("total_bookings"),
-        F.avg("flight_duration").alias("avg_flight_duration"),
-        F.avg("length_of_stay").alias("avg_stay_length"),
-        F.avg("booking_success_rate").alias("success_rate"),
-        F.avg("purchase_lead").alias("avg_purchase_lead"),
-        F.grouping_id().alias("_gid"))
-    by_route = F.col("_gid") == 1
-    return sets.select(
-        F.when(by_route, "route").otherwise("booking_origin").alias("dimension"),
-        F.when(by_route, F.col("route")).otherwise(F.col("booking_origin")).alias("value"),
-        "total_bookings",
-        F.when(by_route, F.col("avg_flight_duration")).alias("avg_flight_duration"),
-        F.when(by_route, F.col("avg_stay_length")).alias("avg_stay_length"),
-        F.when(~by_route, F.col("success_rate")).alias("success_rate"),
-        F.when(~by_route, F.col("avg_purchase_lead")).alias("avg_purchase_lead"))
-
-
-def employee_extracts(employees: DataFrame, departments: DataFrame, salary_floor: float = 50000.0,
-                      append_floor: float = 60000.0, satisfaction_below: int = 3) -> dict[str, DataFrame]:
-    """Employees earning above ``salary_floor`` with their department; the
-    ones at or above ``append_floor`` (to append to a table); and leavers
-    whose satisfaction is below ``satisfaction_below``."""
-    above = employees.filter(F.col("salary") > salary_floor).join(departments, "dept_id")
-    return {
-        "above_floor": above,
-        "to_append": employees.filter(F.col("salary") >= append_floor),
-        "unhappy_leavers": employees.filter(F.col("left") & (F.col("satisfaction") < satisfaction_below)),
-    }
-
-
 def news_summaries(articles: DataFrame) -> DataFrame:
     """Trim each article to its last full sentence, then summarise: per
     source, the article count and date range; per named author, the article
@@ -109,31 +56,3 @@ def news_summaries(articles: DataFrame) -> DataFrame:
         F.max("published").alias("last_date"), F.count_distinct("source").alias("distinct_sources"))
     return per_source.withColumn("level", F.lit("source")).unionByName(per_author.withColumn("level", F.lit("author"))) \
         .select("level", "name", "articles", "first_date", "last_date", "distinct_sources")
-
-
-def logistics_ingest(trips: DataFrame, vehicles: DataFrame, existing: DataFrame | None = None,
-                     key: str = "booking_id", fill: str = "Unknown") -> dict[str, DataFrame]:
-    """Trip ingestion: fill missing strings, send rows without a booking id to
-    rejects, insert each booking id once (the first by trip start wins over
-    later repeats and over rows already stored), look up the vehicle, and
-    count trips per GPS provider."""
-    strings = [f.name for f in trips.schema.fields if f.dataType.simpleString() == "string" and f.name != key]
-    filled = trips.fillna(fill, subset=strings)
-    valid, rejects = split_by_rules(filled, [(key, F.col(key).isNotNull())])
-    stored = insert_if_absent(existing, valid, [key], [F.col("trip_start").asc_nulls_last(), F.col(key)])
-    enriched = stored.join(vehicles, "vehicle_no", "left")
-    per_provider = enriched.groupBy("gps_provider").agg(F.count(F.lit(1)).alias("trips"))
-    return {"trips": enriched, "rejects": rejects, "per_provider": per_provider}
-
-
-def product_price_updates(products: DataFrame, last_seen, category: str = "category a") -> dict[str, DataFrame]:
-    """Products updated after ``last_seen``: category lower-cased, the price of
-    ``category`` halved and rounded half-up to 2 places; also as keyed JSON
-    messages, plus the next high-water mark."""
-    newer, next_mark = incremental_extract(products, "last_updated", last_seen)
-    lowered = newer.withColumn("category", F.lower("category"))
-    priced = lowered.withColumn(
-        "price", F.when(F.col("category") == category, ratio_half_up(F.col("price"), F.lit(2), 2, scale=2))
-        .otherwise(F.col("price")))
-    return {"rows": priced, "messages": to_messages(priced, ["id"]),
-            "next_mark": products.sparkSession.range(1).select(next_mark.alias("next_mark"))}

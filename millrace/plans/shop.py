@@ -156,7 +156,7 @@ def customer_purchase_items(spark: SparkSession, base: str, warehouse: str | Non
     return items.select("customer_id", "order_id", "order_date", (F.col("at") + 1).alias("item_no"), "item.*")
 
 
-FIRST_RECORDS_SQL = """
+RECORDS_OF_TOPIC_SQL = """
 {name} AS (SELECT value ->> '$.{key}' AS key_id, * FROM (
              SELECT * FROM topic_messages WHERE topic = '{name}' AND json_valid(value) AND json_type(value) = 'OBJECT')
            WHERE value ->> '$.{key}' IS NOT NULL AND value ->> '$.order_id' IS NOT NULL
@@ -164,7 +164,7 @@ FIRST_RECORDS_SQL = """
 
 
 CUSTOMER_PURCHASE_ITEMS_SQL = f"""
-WITH {FIRST_RECORDS_SQL.format(name="orders", key="order_id")},
+WITH {RECORDS_OF_TOPIC_SQL.format(name="orders", key="order_id")},
 l AS (SELECT value ->> '$.customer_id' AS customer_id, key_id AS order_id, value ->> '$.order_date' AS order_date,
              CAST(value -> '$.order_items' AS JSON[]) AS items
       FROM orders WHERE json_type(value -> '$.order_items') = 'ARRAY'),
@@ -189,7 +189,7 @@ def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 ORDER_PAYMENT_RECONCILIATION_SQL = f"""
-WITH {FIRST_RECORDS_SQL.format(name="orders", key="order_id")}, {FIRST_RECORDS_SQL.format(name="payments", key="payment_id")},
+WITH {RECORDS_OF_TOPIC_SQL.format(name="orders", key="order_id")}, {RECORDS_OF_TOPIC_SQL.format(name="payments", key="payment_id")},
 o AS (SELECT key_id AS order_id, TRY_CAST(value ->> '$.amount' AS INTEGER) AS order_amount, true AS ordered FROM orders),
 p AS (SELECT value ->> '$.order_id' AS order_id, COUNT(*) AS payments,
              CAST(coalesce(SUM(TRY_CAST(value ->> '$.amount' AS INTEGER)), 0) AS BIGINT) AS paid_amount FROM payments GROUP BY 1),
@@ -201,3 +201,16 @@ SELECT order_id, order_amount, payments, paid_amount,
             ELSE 'overpaid' END AS outcome
 FROM j
 """
+
+
+def logistics_ingest(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Stores new trips, and counts stored trips and their vehicles per GPS provider, whatever the provider's case."""
+    stored = logistics_trip_store(spark, base, warehouse).filter("outcome = 'stored'")
+    return stored.groupBy(F.lower("gps_provider").alias("gps_provider")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("vehicle_no").alias("vehicles"))
+
+
+LOGISTICS_INGEST_SQL = f"""
+SELECT lower(gps_provider) AS gps_provider, COUNT(*) AS trips, COUNT(DISTINCT vehicle_no) AS vehicles
+FROM ({LOGISTICS_TRIP_STORE_SQL}) t WHERE outcome = 'stored' GROUP BY 1
+"""

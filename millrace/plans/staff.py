@@ -89,3 +89,17 @@ SELECT emp_id, emp_name, CASE WHEN dept_id = 'DEP003' THEN 'DEP002' ELSE dept_id
        CASE WHEN dept_id = 'DEP003' THEN 4 ELSE job_satisfaction END AS job_satisfaction, attrition
 FROM t WHERE attrition IS DISTINCT FROM 'Yes'
 """
+
+
+def employee_extracts(spark: SparkSession, base: str, salary_floor: int = 50000) -> DataFrame:
+    """Employees who earn more than ``salary_floor``, with the headcount and mean salary of their department."""
+    staff = read_table(spark, base, "employees").select("emp_id", "emp_name", "dept_id", "salary")
+    departments = staff.groupBy("dept_id").agg(F.count(F.lit(1)).alias("dept_headcount"), F.avg("salary").alias("dept_salary"))
+    return staff.filter(F.col("salary") > salary_floor).join(departments, "dept_id").select(*staff.columns, "dept_headcount", "dept_salary")
+
+
+EMPLOYEE_EXTRACTS_SQL = """
+WITH d AS (SELECT dept_id, COUNT(*) AS dept_headcount, AVG(salary) AS dept_salary FROM employees GROUP BY dept_id)
+SELECT e.emp_id, e.emp_name, e.dept_id, e.salary, d.dept_headcount, d.dept_salary
+FROM employees e JOIN d USING (dept_id) WHERE e.salary > 50000
+"""

@@ -593,6 +593,28 @@ FROM travel_bookings b ASOF LEFT JOIN v ON b.customer_id = v.customer_id AND b.f
 """
 
 
+def flight_insights(spark: SparkSession, base: str) -> DataFrame:
+    """Searches, completions per passenger and purchase lead by airline and by lead-time class, in one pass."""
+    searches = flight_search_features(spark, base).withColumn("airline", F.upper(F.substring("flight_number", 1, 2)))
+    by_airline = F.grouping("airline") == 0
+    return searches.groupingSets([["airline"], ["lead_time_category"]], "airline", "lead_time_category").agg(
+        F.when(by_airline, "airline").otherwise("lead_time_category").alias("dimension"),
+        F.when(by_airline, F.col("airline")).otherwise(F.col("lead_time_category")).alias("name"),
+        F.count(F.lit(1)).alias("searches"), F.sum("is_weekend").alias("weekend_searches"),
+        F.avg("booking_success_rate").alias("success_rate"), F.avg("purchase_lead").alias("mean_lead")).drop(
+        "airline", "lead_time_category")
+
+
+FLIGHT_INSIGHTS_SQL = f"""
+WITH f AS ({FLIGHT_SEARCH_FEATURES_SQL}),
+n AS (SELECT 'airline' AS dimension, upper(substr(flight_number, 1, 2)) AS name, * FROM f
+      UNION ALL SELECT 'lead_time_category', lead_time_category, * FROM f)
+SELECT dimension, name, COUNT(*) AS searches, CAST(SUM(is_weekend) AS BIGINT) AS weekend_searches,
+       AVG(booking_success_rate) AS success_rate, AVG(purchase_lead) AS mean_lead
+FROM n GROUP BY dimension, name
+"""
+
+
 BOOKING_FILE_SCHEMA = ("booking_id bigint, customer_id bigint, booking_date date, amount int, booking_type string, quantity int, "
                        "discount int, booking_status string, hotel_name string, flight_number string, file_date date")
 #: Null is written as \N or as nothing, empty text as two quotes.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.avro import decode_avro
 from millrace.functions.json import parse_object
 
 REGISTRY_FRAME_BYTES = 5
@@ -57,11 +58,10 @@ def registry_body(value: Column | str) -> Column:
     return F.substring(c, REGISTRY_FRAME_BYTES + 1, 2 ** 31 - 1)
 
 
-def decode_registry_avro(df: DataFrame, value_col: str, schema_json: str) -> DataFrame:
-    """Decode registry-framed Avro values with ``from_avro`` (needs the
-    spark-avro package on the classpath)."""
-    from pyspark.sql.avro.functions import from_avro
-    return df.withColumn("_decoded", from_avro(registry_body(value_col), schema_json))
+def decode_registry_avro(value: Column, writer_schema: Column, fields: str) -> Column:
+    """The fields of a registry-framed Avro value; null if it has no frame or can't be decoded."""
+    framed = (F.octet_length(value) > REGISTRY_FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\0"))
+    return decode_avro(F.when(framed, registry_body(value)), writer_schema, fields)
 
 
 def ingest_new_files(spark: SparkSession, source: str, fmt: str, schema: T.StructType, target: str,
