@@ -19,7 +19,7 @@ from millrace.operators.maintenance import change_feed, current_state, latest_im
 from millrace.operators.relational import group_concat, pivot_counts, rollup_levels
 from millrace.operators.windows import share_of_total, trailing_days
 from millrace.session import job_folder
-from millrace.sources.files import read_if_exists, replace_table
+from millrace.sources.files import newer_rows, read_if_exists, replace_table
 from millrace.sources.tables import read_table, read_table_stream
 from millrace.streaming.jobs import run_to_sink, stream_static_join
 from millrace.streaming.keyed_state import reduce_by_key_across_batches
@@ -87,13 +87,14 @@ FROM payment_changes GROUP BY _commit_version
 def payment_daily_rollup(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Two chained loads: the latest image of every payment, and daily amounts and status counts of the settled ones.
 
-    Payments that are no longer settled stay in the first table, so that a
-    later run takes them out of the daily figures.
+    A run reads the commit versions that the first table lacks.  Payments that
+    are no longer settled stay in it, so that they leave the daily figures.
     """
     root = warehouse or job_folder(spark, "payment_rollup")
-    staged = latest_images(_changes(spark, base), "transaction_id").select(*PAYMENT_COLUMNS, "_commit_version")
-    latest = replace_table(merge_upsert(read_if_exists(spark, f"{root}/latest"), staged, ["transaction_id"],
-                                        order=["_commit_version"]), f"{root}/latest")
+    known = read_if_exists(spark, f"{root}/latest")
+    changes = newer_rows(_changes(spark, base), known, "_commit_version")
+    staged = latest_images(changes, "transaction_id").select(*PAYMENT_COLUMNS, "_commit_version")
+    latest = replace_table(merge_upsert(known, staged, ["transaction_id"]), f"{root}/latest")
     settled = latest.filter(F.col("transaction_status").isin("completed", "refunded"))
     daily = settled.groupBy(utc_date("transaction_timestamp").alias("transaction_date")).agg(
         F.sum("transaction_amount").alias("total_amount"),
@@ -125,17 +126,19 @@ def merchant_payment_enrich_merge(spark: SparkSession, base: str, target: str |
     """Stage insert and post-image rows, enrich them with merchant attributes,
     stamp the load time and upsert them into the target by transaction.
 
-    Run over the whole feed at once, the staged batch is the latest image per
-    transaction; deletes never remove target rows.
+    A run stages the commit versions that the target lacks, with the latest
+    image per transaction; deletes never remove target rows.
     """
     path = target or f"{job_folder(spark, 'enriched_payments')}/target"
-    stage = latest_images(_changes(spark, base), "transaction_id").select(*PAYMENT_COLUMNS)
-    stage.write.mode("overwrite").parquet(f"{path}.staging")
+    known = read_if_exists(spark, path)
+    changes = newer_rows(_changes(spark, base), known, "_commit_version")
+    latest_images(changes, "transaction_id").select(*PAYMENT_COLUMNS, "_commit_version").write.mode("overwrite").parquet(
+        f"{path}.staging")
     merchants = read_table(spark, base, "merchants")
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
     enriched = enrich_with_merchants(spark.read.parquet(f"{path}.staging"), merchants).withColumn("loaded_at", stamp)
-    merged = merge_upsert(read_if_exists(spark, path), enriched, ["transaction_id"])
-    return replace_table(merged.select(*PAYMENT_COLUMNS, *MERCHANT_ATTRIBUTES, "loaded_at"), path)
+    return replace_table(merge_upsert(known, enriched, ["transaction_id"]), path).select(
+        *PAYMENT_COLUMNS, *MERCHANT_ATTRIBUTES, "loaded_at")
 
 
 MERCHANT_PAYMENT_ENRICH_MERGE_ROWS_SQL = """

@@ -18,6 +18,7 @@ from millrace.functions.numbers import ratio_half_up
 from millrace.functions.times import utc_date
 from millrace.operators.relational import latest_by_key, with_total_of_nothing
 from millrace.session import job_folder
+from millrace.sources.files import newer_rows, read_if_exists
 from millrace.sources.tables import read_table
 
 IMAGE_COLUMNS = ["customer_id", "movie_id", "booking_date", "status", "ticket_count", "ticket_price"]
@@ -49,9 +50,12 @@ def _revenue():
 def ticket_booking_insights(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Per-movie bookings, tickets sold, price sum, revenue and cancellations
     from each booking's latest live image.  The captured changes are
-    appended to an events table and the insights table is refreshed from it."""
+    appended to an events table and the insights table is refreshed from it.
+    Changes at the last time loaded are read again, and repeated rows count once."""
     root = warehouse or job_folder(spark, "ticket_insights")
-    read_table(spark, base, "ticket_changes").write.mode("append").parquet(f"{root}/events")
+    changes = newer_rows(read_table(spark, base, "ticket_changes"), read_if_exists(spark, f"{root}/events"), "change_timestamp",
+                         with_last=True)
+    changes.write.mode("append").parquet(f"{root}/events")
     live = live_bookings(spark.read.parquet(f"{root}/events"))
     done = F.col("status") == "COMPLETED"
     insights = live.groupBy("movie_id").agg(

@@ -214,7 +214,13 @@ def ingest_new_partitions(incoming: DataFrame, target: str, partition_col: str)
     spark = incoming.sparkSession
     ledger_path = f"{target}_loaded"
     ledger = read_if_exists(spark, ledger_path)
-    fresh = incoming if ledger is None else incoming.join(ledger, partition_col, "left_anti")
+    fresh = incoming
+    if ledger is not None:
+        # one value per file that has arrived since, found in one column; the filter then skips the other row groups
+        arrived = incoming.select(partition_col).distinct().join(ledger, partition_col, "left_anti").collect()
+        if not arrived:
+            return spark.read.parquet(target)
+        fresh = incoming.filter(F.col(partition_col).isin([row[0] for row in arrived]))
     overwrite_partitions(fresh, target, [partition_col])
     # the ledger needs only the partition column, which the scan reads alone
     fresh.select(partition_col).distinct().withColumn("loaded_at", F.current_timestamp()) \
@@ -222,6 +228,19 @@ def ingest_new_partitions(incoming: DataFrame, target: str, partition_col: str)
     return spark.read.parquet(target)
 
 
+def newer_rows(incoming: DataFrame, target: DataFrame | None, column: str, with_last: bool = False) -> DataFrame:
+    """Rows of a growing feed that a table loaded from it lacks: those beyond the table's greatest ``column``.
+
+    The table is its own mark, so a failed load is simply done again.  With
+    ``with_last`` the rows at that value come again, for feeds whose next part
+    may share it.
+    """
+    last = target.agg(F.max(column)).first()[0] if target is not None else None
+    if last is None:
+        return incoming
+    return incoming.filter(F.col(column) >= F.lit(last) if with_last else F.col(column) > F.lit(last))
+
+
 def load_history(df: DataFrame, file_col: str, ts_col: str, key_col: str, start, end) -> DataFrame:
     """Rows loaded per file within a date range, with distinct keys and the
     first and last update time."""

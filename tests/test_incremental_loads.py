@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import clinic, topics
+from millrace.plans import clinic, payments, tickets, topics
 from millrace.streaming.closed_windows import SUMS
 from tests.compare import assert_same_rows, duck_connect
 
@@ -36,3 +36,19 @@ def test_closed_windows_do_not_depend_on_batches(spark, sf_small, tmp_path, part
     duck.execute(f"CREATE VIEW topic_messages AS SELECT * FROM read_parquet('{tmp_path}/all/*.parquet')")
     assert_same_rows(found, duck, topics.TRANSACTION_CLOSED_WINDOWS_SQL)
     assert spark.read.schema("user_id string").parquet(f"{tmp_path}/job/late").count() + found.agg(F.sum("transactions")).first()[0] == len(records)
+
+
+@pytest.mark.parametrize("job, table, column, sql", [
+    (tickets.ticket_booking_insights, "ticket_changes", "change_timestamp", tickets.TICKET_BOOKING_INSIGHTS_SQL),
+    (payments.payment_daily_rollup, "payment_changes", "_commit_version", payments.PAYMENT_DAILY_ROLLUP_SQL),
+    (payments.merchant_payment_enrich_merge, "payment_changes", "_commit_version", payments.MERCHANT_PAYMENT_ENRICH_MERGE_ROWS_SQL),
+])
+def test_a_feed_in_parts_loads_as_at_once(spark, sf_small, tmp_path, job, table, column, sql):
+    """The second run is given only what is new and the last value again, as a table that has dropped its old files."""
+    feed, merchants = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in (table, "merchants"))
+    cut = feed.select(column).orderBy(column).offset(feed.count() // 2).first()[0]
+    for name, part in (("a", F.col(column) <= F.lit(cut)), ("b", F.col(column) >= F.lit(cut)), ("c", F.lit(True))):
+        feed.where(part).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        merchants.write.parquet(f"{tmp_path}/{name}/merchants.parquet")
+        found = job(spark, f"{tmp_path}/{name}", f"{tmp_path}/tables")
+    assert_same_rows(found.drop("loaded_at"), duck_connect(sf_small), sql)
