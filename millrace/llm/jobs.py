@@ -121,18 +121,19 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, base_dir: str, path: str | None = None, capacity: int = 1024,
-                    per_shard: int = 512) -> DataFrame:
+                    shard_bytes: int = 1 << 20) -> DataFrame:
     """Writes all documents as shuffled records of 1024 tokens; returns where each record lies.
 
-    The shards go to ``path``, by default a new folder below the shared one.
+    The shards go to ``path``, by default a new folder below the shared one,
+    and hold about ``shard_bytes`` bytes of text each.
     """
     docs = read_texts(spark, base_dir).select("doc_id", "text")
-    slotted = training_order.assign_slots(packing.tokenize_pieces(docs, vocabulary("byte_bpe_50k.json"), capacity), key=1)
-    record = 4 * capacity
-    training_order.write_shards(slotted, record, path or new_folder(spark, "training-shards"), records_per_shard=per_shard)
-    return slotted.select("doc_id", "piece", F.col("length").cast("long").alias("length"), "slot",
-                          F.floor(F.col("slot") / per_shard).cast("long").alias("shard"),
-                          (F.col("slot") % per_shard * record).cast("long").alias("byte_offset"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pieces = packing.tokenize_pieces(docs, vocabulary("byte_bpe_50k.json"), capacity)
+    records = pieces.withColumn("tokens", training_order.narrow_ids(F.col("tokens")))
+    placed = training_order.write_shards(records, 2 * capacity, path or new_folder(spark, "training-shards"),
+                                         shards=total // shard_bytes + 1, key=1)
+    return placed.select("doc_id", "piece", F.col("length").cast("long").alias("length"), "slot", "shard", "byte_offset")
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:

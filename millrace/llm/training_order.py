@@ -1,23 +1,22 @@
 """Token sequences in a reproducible random order, as shards of fixed-size records.
 
-A keyed Feistel permutation gives every sequence its slot in the global order,
-so no sort key is drawn or stored, and any slot can be traced back to its
-sequence.  A shard holds the records of a range of slots end to end: the
-record of a slot starts at a multiple of the record size, so a reader can
-stop anywhere and resume.
+A keyed Feistel permutation of the sequences' numbers gives their order, so no
+sort key is drawn or stored.  A shard holds the records of a range of slots end
+to end, each at a multiple of the record size, so a reader can stop anywhere
+and resume.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import batch_function
-from millrace.llm.tables import write_and_read
 
 
 @dataclass(frozen=True)
@@ -69,45 +68,88 @@ class Permutation:
         return self._walk(slots, lambda v: swapped(self._network(swapped(v), reversed(range(self.rounds)))))
 
 
-def assign_slots(sequences: DataFrame, key: int = 0) -> DataFrame:
-    """Adds ``slot``, each row's place in the shuffled order: every number from 0 to the row count - 1 once.
-
-    An input column of that name is replaced.  The rows are written once to
-    the shared folder; their place there is their position before shuffling.
+def narrow_ids(tokens: Column) -> Column:
+    """Little-endian 32-bit ids as 16-bit ones; ids of 65,536 and more are an error."""
+    def make():
+        def convert(batch: pa.Array) -> pa.Array:
+            lists = [np.frombuffer(ids or b"", "<u4") for ids in batch.to_pylist()]
+            if any(len(ids) and ids.max() > 0xFFFF for ids in lists):
+                raise ValueError("an id does not fit into 16 bits")
+            return pa.array([ids.astype("<u2").tobytes() for ids in lists], pa.binary())
+        return convert
+
+    return batch_function(make, "binary")(tokens)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], record_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Joins the records of each shard; they come in order."""
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        records = [data or b"" for data in rows["tokens"].to_pylist()]
+        ends = pa.array([0, len(rows)], pa.int32())
+        return pa.RecordBatch.from_arrays([
+            rows["shard"].combine_chunks()[:1], pa.array([len(rows)], pa.int64()),
+            pa.ListArray.from_arrays(ends, rows["source"].combine_chunks()),
+            pa.ListArray.from_arrays(ends, pa.array(map(len, records), pa.int32())),
+            pa.array([b"".join(data.ljust(record_bytes, b"\0") for data in records)], pa.binary())],
+            names=["shard", "n_records", "sources", "lengths", "records"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        shard = batch["shard"].to_numpy()
+        cuts = [0, *(1 + np.flatnonzero(np.diff(shard))).tolist(), len(shard)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if held and end > begin and held[0]["shard"][0].as_py() != shard[begin]:
+                yield joined(held)
+                held = []
+            if end > begin:
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield joined(held)
+
+
+def write_shards(sequences: DataFrame, record_bytes: int, path: str, shards: int, key: int = 0,
+                 tokens: str = "tokens") -> DataFrame:
+    """Writes the sequences in a random order that depends on ``key``, as about equal ``shards``, and returns where each lies.
+
+    The result has the other columns of ``sequences``, ``slot`` (its place in
+    the whole order: every number from 0 once), ``shard``, ``byte_offset`` and
+    ``length_bytes``.  In ``path``, a Parquet table in the order of ``shard``,
+    ``records`` holds the records of a shard end to end: ``tokens``, filled up
+    with zero bytes to ``record_bytes``, with the true ``lengths`` beside them.
+    A reader can thus start anywhere.  Null tokens count as empty, and longer
+    ones than a record are an error.
+
+    A sequence's number is its place in the input, by partition and row; the
+    permutation scatters these numbers evenly over their range, so ranges of
+    equal width are the shards.  That needs neither a count nor a sample, and
+    moves every sequence once.  The input's rows have to come in the same
+    order each time they are computed, as from files.
     """
-    marked = sequences.drop("slot").withColumn("_row", F.monotonically_increasing_id())
-    stored = write_and_read(marked, "sequences").withColumn("_part", F.shiftright("_row", 33))
-    ends = stored.groupBy("_part").agg(F.max("_row").bitwiseAND(F.lit((1 << 33) - 1)).alias("_last"))
-    before = F.sum(F.col("_last") + 1).over(Window.orderBy("_part")) - F.col("_last") - 1  # one row per written part
-    starts = ends.select("_part", before.alias("_before"))
-    order = Permutation(stored.count(), key)
+    spark = sequences.sparkSession
+    order = Permutation(max(sequences.rdd.getNumPartitions(), 1) << 33, key)
 
     def make():
         return lambda positions: pa.array(order.slots(positions.to_numpy(zero_copy_only=False)), pa.int64())
 
-    position = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    return stored.join(F.broadcast(starts), "_part").withColumn(
-        "slot", batch_function(make, "long")(position)).drop("_row", "_part", "_before")
-
-
-def write_shards(slotted: DataFrame, record_bytes: int, path: str, tokens: str = "tokens",
-                 records_per_shard: int = 512) -> None:
-    """Writes ``shard``, ``first_slot``, ``n_records`` and ``records`` (all records of a shard, end to end) as Parquet.
-
-    ``tokens`` is filled up with zero bytes to ``record_bytes``; null counts as
-    empty, and longer tokens are an error.  The record of a slot starts at byte ``(slot - first_slot) *
-    record_bytes``.  Shards are split by ranges of slots, so that reading the
-    files in order is reading in training order.
-    """
-    shard = F.floor(F.col("slot") / records_per_shard).cast("long")
     size = F.octet_length(tokens)
-    padded = F.when(size > record_bytes, F.raise_error(F.format_string(
-        f"tokens of %d bytes do not fit a record of {record_bytes}", size))).otherwise(
-        F.rpad(F.coalesce(F.col(tokens), F.lit(b"")), record_bytes, F.lit(b"\0")))
-    rows = slotted.select(shard.alias("shard"), "slot", padded.alias("record")).repartitionByRange("shard")
-    records = F.array_sort(F.collect_list(F.struct("slot", "record")))  # a shard has a fixed number of them
-    shards = rows.groupBy("shard").agg(F.min("slot").alias("first_slot"), F.count("*").alias("n_records"),
-                                       records.alias("records"))
-    joined = batch_function(lambda: lambda lists: pa.array([b"".join(r) for r in lists.to_pylist()], pa.binary()), "binary")
-    shards.withColumn("records", joined(F.transform("records", lambda r: r.record))).write.option(
+    checked = F.when(size > record_bytes, F.raise_error(F.format_string(
+        f"tokens of %d bytes do not fit a record of {record_bytes}", size))).otherwise(F.col(tokens))
+    others = sequences.drop(tokens)
+    rows = sequences.select(F.struct(*others.columns).alias("source"), checked.alias("tokens"),
+                            batch_function(make, "long")(F.monotonically_increasing_id()).alias("number"))
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1))
+    width = -(-order.size // shards)
+    placed = rows.withColumn("shard", F.floor(F.col("number") / width).cast("long")).repartitionById(
+        tasks, F.floor(F.col("shard") * tasks / shards).cast("int")).sortWithinPartitions("number")
+    source = others.schema.simpleString()
+    schema = f"shard long, n_records long, sources array<{source}>, lengths array<int>, records binary"
+    placed.select("shard", "source", "tokens").mapInArrow(lambda batches: _shards(batches, record_bytes), schema).write.option(
         "compression", "zstd").parquet(path)
+
+    before = F.sum("n_records").over(Window.orderBy("shard")) - F.col("n_records")  # one row per shard
+    index = spark.read.parquet(path)
+    starts = index.select("shard", before.alias("first_slot"))
+    placed = index.select("shard", F.posexplode(F.arrays_zip("sources", "lengths")).alias("at", "record")).join(starts, "shard")
+    return placed.select("record.sources.*", (F.col("first_slot") + F.col("at")).alias("slot"), "shard",
+                         (F.col("at").cast("long") * record_bytes).alias("byte_offset"), F.col("record.lengths").alias("length_bytes"))
