@@ -196,5 +196,9 @@ def judge_profiles(profiled: DataFrame, rules: QualityRules = QualityRules(), la
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that pass, with their columns as they were."""
-    return judge_profiles(profile_text(docs, rules), rules).where("kept").select(*docs.columns)
+    """The documents that pass, with their columns as they were, whatever their names.
+
+    Null and empty texts fail; repeated rows are judged alike.
+    """
+    packed = docs.select("text", "lang", F.struct(*docs.columns).alias("_document"))
+    return judge_profiles(profile_text(packed, rules).drop("text"), rules).where("kept").select("_document.*")
