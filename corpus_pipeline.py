@@ -2,11 +2,16 @@
 
 Each stage takes ``(spark, docs, data_folder)`` and returns what it keeps;
 ``run`` writes every stage's result and reads it back as the next one's input.
+
+Null and empty texts fail the first stage.  Rows that repeat an id are judged by
+their own texts, and copies count as near duplicates.  All stages but the last
+return the columns that they were given, whatever other columns there are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.llm import packing, quality, similarity_join, toxicity
 from millrace.llm.columns import bound_batches
@@ -23,8 +28,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 def not_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score as clean, by a model trained on the folder's labelled documents."""
     bound_batches(spark)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, base_dir))
-    return scored.where("score < 0.5").select(*docs.columns)
+    packed = docs.select("text", F.struct(*docs.columns).alias("_document"))
+    scored = toxicity.score_toxicity(packed, toxicity_model(spark, base_dir))
+    return scored.where("score < 0.5").select("_document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
