@@ -135,7 +135,8 @@ def frame_sums(df: DataFrame, part: str, order: Sequence[str], value: str,
     The rows are range-partitioned into slices.  A group that reaches over
     several slices borrows the few rows that its frames need from the slices
     around, and carries its sums from slice to slice.  Both are tables of a
-    few rows per slice.
+    few rows per slice.  Sums up to the end of a group run backwards from its
+    last row, as Spark adds a frame that ends there anew for every row.
     """
     near = {name: frame for name, frame in frames.items() if None not in frame}
     reach = max((abs(bound) for frame in near.values() for bound in frame), default=0)
@@ -179,7 +180,8 @@ def frame_sums(df: DataFrame, part: str, order: Sequence[str], value: str,
         rows = rows.unionByName(borrowed.select(*keep, F.lit(True).alias("_borrowed")), allowMissingColumns=True)
 
     # Borrowed rows lie before or after all others of their slice, also where they equal them.
-    summed = rows.withColumns({name: F.sum(value).over(here.rowsBetween(*frame)) for name, frame in near.items()})
+    summed = rows.withColumns({"_place": F.row_number().over(here)} | {
+        name: F.sum(value).over(here.rowsBetween(*frame)) for name, frame in near.items()})
     summed = summed.where("not _borrowed").drop("_borrowed")
     wide = {name: frame for name, frame in frames.items() if None in frame}
     if wide:
@@ -188,8 +190,10 @@ def frame_sums(df: DataFrame, part: str, order: Sequence[str], value: str,
         for name, (lower, upper) in wide.items():
             if {lower, upper} - {0, None}:
                 raise ValueError(f"frame {name} needs the current row or the group's end as its other bound")
-            own = here.rowsBetween(Window.unboundedPreceding if lower is None else 0,
-                                   Window.unboundedFollowing if upper is None else 0)
+            own = Window.partitionBy("_slice", part)
+            if upper == 0 or lower == 0:
+                own = own.orderBy("_place" if upper == 0 else F.desc("_place")).rowsBetween(
+                    Window.unboundedPreceding, Window.currentRow)
             parts = [F.sum(value).over(own)] + ["_earlier"] * (lower is None) + ["_later"] * (upper is None)
             summed = summed.withColumn(name, _plus(*[F.col(p) if isinstance(p, str) else p for p in parts]))
     return summed.select(*df.columns, *frames)

@@ -25,6 +25,16 @@ def test_frame_sums_equal_a_plain_window(spark, partitions):
     assert sorted(map(str, found.select(names).collect())) == sorted(map(str, plain.select(names).collect()))
 
 
+def test_sums_to_the_end_take_time_in_proportion_to_a_group(spark):
+    """Spark adds a frame from the current row to the group's end anew for every row."""
+    rows = spark.range(20).selectExpr("1 AS part", "id AS place", "id AS value")
+    found = frame_sums(rows, "part", ["place"], "value", {"from_here": (0, None)}, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding$(), currentrow$()" in plan
+    assert "currentrow$(), unboundedfollowing$()" not in plan
+    assert {r.place: r.from_here for r in found.collect()} == {i: sum(range(i, 20)) for i in range(20)}
+
+
 def test_similar_value_sums_equal_a_plain_window(spark):
     rows = spark.range(500).selectExpr("id", "CASE WHEN id % 9 > 0 THEN CAST(id * id % 1700 - 400 AS INT) END AS amount")
     w = Window.orderBy("amount").rangeBetween(-100, 200)
