@@ -5,9 +5,9 @@ subsets that are large enough to be its overlap with a partner, so partners
 share one.  A large set looks itself up in the inverted lists of its rarest
 shingles, as many as make sure that partners meet in at least ``MET`` lists.
 The set size at which lists become cheaper than subsets follows from their
-costs.  Shingles that many documents share are counted on a sample first and
-come last, which keeps the lists short.  Any order of the shingles gives the
-same groups, so the sample decides about cost alone.
+costs.  The shingles of all documents are counted first, and those that many
+documents share come last, which keeps the lists short however large the corpus
+is.  Any order of the shingles gives the same groups.
 
 Sets that meet in a list are first compared with the pivot of that list only,
 the one with the most common shingles.  That links groups of copies, however
@@ -21,7 +21,7 @@ does link to, and differences meet in lists of their own, rarest first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -40,6 +40,8 @@ from millrace.llm.tables import write_and_read
 
 #: Inverted lists in which two similar large sets meet at least.
 MET = 3
+#: Shingles are counted by the first 40 bits of their hashes.
+CODE_SHIFT = np.uint64(24)
 
 
 def scrambled(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -76,18 +78,17 @@ class SimilarityJoin:
 
     ``list_cost`` is the cost of one entry in an inverted list, which is read,
     joined and compared, against that of one subset.  Shingles in more than
-    ``frequent`` documents come last, the most frequent ones at the end.  They
-    are counted on about ``sample`` documents, and at most ``max_frequent`` of
-    them are broadcast.  Sets are compared in places of about ``part`` sets, or
-    twice as many.  Lists of more than ``long_list`` sets join on differences.
+    ``frequent`` documents come last, the most frequent ones at the end.  At
+    most ``max_frequent`` of them are broadcast, the most frequent ones.  Sets
+    are compared in places of about ``part`` sets, or twice as many.  Lists of
+    more than ``long_list`` sets join on differences.
     """
 
     words: int = 5
     percent: int = 80
     list_cost: int = 8
     frequent: int = 8
-    max_frequent: int = 500_000
-    sample: int = 20_000
+    max_frequent: int = 4_000_000
     part: int = 2048
     long_list: int = 64
 
@@ -179,11 +180,12 @@ class SimilarityJoin:
 
 
 def commonness(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The ``counts`` of hashes that are among the sorted ``frequent`` ones, and 0 for others."""
+    """The ``counts`` of hashes whose first 40 bits are among the sorted ``frequent`` ones, and 0 for others."""
     if not len(frequent):
         return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-    return np.where(frequent[at] == hashes, counts[at], 0)
+    codes = hashes >> CODE_SHIFT
+    at = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+    return np.where(frequent[at] == codes, counts[at], 0).astype(np.int64)
 
 
 def _node(hashes: np.ndarray) -> int | None:
@@ -231,19 +233,37 @@ def _hashes(join: SimilarityJoin) -> Callable[..., Column]:
 
 
 def frequent_shingles(texts: DataFrame, join: SimilarityJoin) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the shingles that many documents of a sample share, and in how many of them they are."""
-    share = min(join.sample / max(texts.count(), 1), 1.0)
+    """Sorted codes of the shingles that many documents share, and in how many of all documents they are.
 
-    def make():
-        return lambda batch: _lists([shingles(t.as_py() or "", join.words) for t in batch])
-
-    some = texts if share == 1 else texts.sample(share, seed=1)
-    counts = some.select(F.explode(batch_function(make, "array<long>")(F.col("text"))).alias("key")).groupBy("key").count()
-    top = counts.where(F.col("count") > max(join.frequent * share, 2)).orderBy(F.desc("count"), "key").limit(join.max_frequent)
-    rows = top.toArrow()
-    keys = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows["count"].to_numpy()[order]
+    Shingles travel in four bytes each, as blocks for ranges of codes, and each
+    range is counted in one place.  There are more ranges for more documents.
+    """
+    bits = 8 + (texts.count() >> 20).bit_length()
+    starts = np.arange(2**bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.sort(np.concatenate([shingles(t.as_py() or "", join.words) for t in batch["text"]] or [starts[:0]]))
+            codes = (found >> CODE_SHIFT).astype(np.uint32)  # the range tells the first bits
+            blocks = np.split(codes, np.searchsorted(found, starts[1:]))
+            full = [i for i, block in enumerate(blocks) if len(block)]
+            yield pa.record_batch([pa.array(full, pa.int32()), pa.array([blocks[i].tobytes() for i in full], pa.binary())],
+                                  ["range", "codes"])
+
+    def count(blocks: pa.Table) -> pa.Table:
+        codes = np.sort(np.concatenate([np.frombuffer(block.as_py(), np.uint32) for block in blocks["codes"]]))
+        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        counts = np.diff(np.append(first, len(codes)))
+        many = counts > join.frequent
+        prefix = blocks["range"][0].as_py() >> (bits - 8) << 32
+        return pa.table({"code": codes[first[many]].astype(np.int64) + prefix, "count": counts[many].astype(np.int32)})
+
+    counts = texts.select("text").mapInArrow(deal, "range int, codes binary").groupBy("range").applyInArrow(
+        count, "code long, count int")
+    rows = write_and_read(counts, "shingle-counts").orderBy(F.desc("count"), "code").limit(join.max_frequent).toArrow()
+    codes = rows["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], rows["count"].to_numpy()[order]
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, members: DataFrame, join: SimilarityJoin, frequent: Broadcast) -> DataFrame:
@@ -315,10 +335,11 @@ def _grouped(docs: DataFrame, join: SimilarityJoin, doc_id: str, text: str) -> D
     sets = write_and_read(texts.select("doc_id", _profiles(join, frequent)(F.col("text")).alias("s")).select("doc_id", "s.*"),
                           "set-profiles")
     members = sets.select("doc_id", "node", "n")
-    entries = sets.select("node", "n", "central", F.explode("keys").alias("key"))
+    # both sides of the join need the same columns, so that Spark moves the entries once
+    entries = sets.select("node", "n", "central", F.explode("keys").alias("key")).repartition("key")
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("greatest"), F.max(
-        F.struct("central", "node")).alias("pivot")).where("least < greatest").select("key", F.col("pivot.node").alias("pivot"))
-    lists = write_and_read(entries.drop("central").join(shared, "key").distinct(), "inverted-lists")
+        F.struct("central", "node", "n")).alias("pivot")).where("least < greatest").select("key", F.col("pivot.node").alias("pivot"))
+    lists = write_and_read(entries.join(shared, "key").distinct(), "inverted-lists").drop("central")
     long = write_and_read(lists.groupBy("key").count().where(F.col("count") > join.long_list).select(
         "key", F.lit(True).alias("long")), "long-lists")
 

@@ -63,12 +63,21 @@ def test_large_groups_of_alike_texts_equal_all_pairs(spark, words, percent):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     expected = plain_groups(rows, words, percent)
     assert len({group for _, group in expected.values()}) > 10
-    for sample in (20_000, 60):
-        join = similarity_join.SimilarityJoin(words, percent, long_list=4, sample=sample)
+    for max_frequent in (4_000_000, 60):
+        join = similarity_join.SimilarityJoin(words, percent, long_list=4, max_frequent=max_frequent)
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_groups(docs, join).collect()}
         assert found == expected
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    """Twelve of 30,000 made-up texts share a shingle."""
+    docs = spark.range(30_000).selectExpr("CASE WHEN id % 2500 = 7 THEN 'Shared by twelve' ELSE concat('text number ', id) END AS text")
+    codes, counts = similarity_join.frequent_shingles(docs, similarity_join.SimilarityJoin(words=3))
+    assert counts.tolist() == [12]
+    shared, other = (similarity_join.shingles(text, 3) for text in ("shared by twelve", "text number 1"))
+    assert similarity_join.commonness(np.concatenate([shared, other]), codes, counts).tolist() == [12, 0]
+
+
 def test_repeated_ids_are_judged_by_their_own_texts(spark):
     one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in "abc")
     rows = [(1, one), (2, one + " end"), (2, two), (3, two), (4, three), (4, three), (4, one), (5, three + " end"),
