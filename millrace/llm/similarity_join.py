@@ -42,6 +42,8 @@ from millrace.llm.tables import write_and_read
 MET = 3
 #: Shingles are counted by the first 40 bits of their hashes.
 CODE_SHIFT = np.uint64(24)
+#: Places in the bitmap that tells which texts to make sets of.
+ID_PLACES = 1 << 26
 
 
 def scrambled(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -232,6 +234,37 @@ def _hashes(join: SimilarityJoin) -> Callable[..., Column]:
     return batch_function(make, "node long, hashes binary")
 
 
+def _id_place(doc_id: str) -> Column:
+    """The place of an id in the bitmap, from 1 on."""
+    return 1 + F.pmod(F.xxhash64(doc_id), F.lit(ID_PLACES))
+
+
+def _sets_of(texts: DataFrame, owners: DataFrame, join: SimilarityJoin) -> DataFrame:
+    """``node`` and sorted ``hashes`` of the sets of the texts whose ``doc_id`` is an ``owner``, and of few others.
+
+    A bitmap of the owners, whose size doesn't depend on their number, goes to
+    every task.  So texts are read in place, and neither they nor the sets of
+    all other texts are moved to find those of the owners.
+    """
+    place = _id_place("owner")
+    rows = owners.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    bitmap = np.zeros((ID_PLACES // 32768, 4096), np.uint8)
+    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
+        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy() - 1
+            owned = batch["text"].filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            sets = [shingles(t.as_py() or "", join.words) for t in owned]
+            yield pa.record_batch([pa.array(map(_node, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  ["node", "hashes"])
+
+    return texts.select(_id_place("doc_id").alias("place"), "text").mapInArrow(make, "node long, hashes binary")
+
+
 def frequent_shingles(texts: DataFrame, join: SimilarityJoin) -> tuple[np.ndarray, np.ndarray]:
     """Sorted codes of the shingles that many documents share, and in how many of all documents they are.
 
@@ -286,10 +319,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, members: DataFrame, join: Simi
         F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(
             pairs.count() // join.part + 12))).alias("place")), "set-places")
 
-    owners = write_and_read(members.join(split, "node").groupBy("node").agg(F.min("doc_id").alias("owner")).select(
-        "owner").distinct(), "set-owners")
-    owned = texts.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
-    sets = owned.select(_hashes(join)(F.col("text")).alias("s")).select("s.node", "s.hashes")  # no filter, which would make the sets twice
+    owners = members.join(split, "node").groupBy("node").agg(F.min("doc_id").alias("owner"))
+    sets = _sets_of(texts, owners, join)
     sent = sets.join(split, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "node", "hashes", "place", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     ends = [split.select(F.col("node").alias(end), F.col("place").alias(f"place_{end}"), F.col("part").alias(f"part_{end}"))

@@ -78,6 +78,16 @@ def test_shingles_of_all_documents_are_counted(spark):
     assert similarity_join.commonness(np.concatenate([shared, other]), codes, counts).tolist() == [12, 0]
 
 
+def test_only_asked_sets_are_made_and_texts_stay_in_place(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(2000)], "doc_id long, text string")
+    join = similarity_join.SimilarityJoin(words=3)
+    sets = similarity_join._sets_of(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("owner")), join)
+    found = {np.frombuffer(row.hashes, np.uint64)[0] for row in sets.collect()}
+    asked = {similarity_join.shingles(f"text number {i}", 3)[0] for i in range(0, 2000, 100)}
+    assert asked <= found and len(found) < 25
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_ids_are_judged_by_their_own_texts(spark):
     one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in "abc")
     rows = [(1, one), (2, one + " end"), (2, two), (3, two), (4, three), (4, three), (4, one), (5, three + " end"),
