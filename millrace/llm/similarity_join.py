@@ -216,10 +216,10 @@ def _profiles(join: SimilarityJoin, frequent: Broadcast) -> Callable[..., Column
             central = [float(np.log1p(c).sum() / max(len(c), 1)) for c in counts]
             return pa.StructArray.from_arrays(
                 [pa.array(map(_node, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                 pa.array(central, pa.float64()), _lists(keys)], ["node", "n", "central", "keys"])
+                 pa.array(central, pa.float32()), _lists(keys)], ["node", "n", "central", "keys"])
         return convert
 
-    return batch_function(make, "node long, n long, central double, keys array<long>")
+    return batch_function(make, "node long, n long, central float, keys array<long>")
 
 
 def _hashes(join: SimilarityJoin) -> Callable[..., Column]:
