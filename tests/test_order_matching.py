@@ -163,5 +163,19 @@ def test_settled_events_leave_the_state_and_a_restart_goes_on(spark, tmp_path):
         out = match_orders_with_timers(stream, f"{tmp_path}/job")
         found.append({(r.order_id, r.payment_id) for r in out.collect()})
         waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/job/checkpoint")
-        assert "V" not in {r.order_id for r in waiting.select("key.order_id").collect()}
+        assert "V" not in {r.order_id for r in waiting.select("list_element.order_id").collect()}
     assert found == [{("V", "pay-v")}, {("V", "pay-v"), ("W", "pay-w")}]
+
+
+def test_order_ids_share_states(spark, tmp_path):
+    """Made-up orders of 500 ids in two files, each paid in the second one."""
+    for i, paid in enumerate((False, True)):
+        _events(spark, [(f"id{n}", paid, n + 5 * paid, 0, n + 1000 * i, f"{'pay' if paid else 'cust'}-{n}")
+                        for n in range(500)]).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    stream = spark.readStream.schema(_events(spark, [("A", False, 0, 0, 0, "a")]).schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", True).parquet(f"{tmp_path}/in").withColumn("event_time", F.timestamp_micros("event_us"))
+    out = match_orders_with_timers(stream, f"{tmp_path}/job", lateness="10 hours", buckets=4)
+    assert {(r.order_id, r.customer_id, r.payment_id) for r in out.collect()} == {
+        (f"id{n}", f"cust-{n}", f"pay-{n}") for n in range(500)}
+    waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/job/checkpoint")
+    assert waiting.select("key").distinct().count() <= 4
